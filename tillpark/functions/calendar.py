@@ -65,12 +65,14 @@ def sale_hour(opened_at: Column) -> Column:
     ).otherwise(hour)
 
 
+# element_at on a literal array does not return NULL for a NULL index at run
+# time, so a missing date is handled before the lookup.
 def month_name(d: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(d))
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(d)))
 
 
 def weekday_name(d: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.weekday(d) + 1)
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.weekday(d) + 1))
 
 
 def is_weekend(d: Column) -> Column:
