@@ -30,9 +30,14 @@ def with_percent(df: DataFrame, name: str, part: Column, whole: Column, *, scale
     return with_rounded_ratio(df, name, part, whole, multiplier=100, places=2, scale=scale)
 
 
-def with_share_of_all(df: DataFrame, name: str, value: str, *, scale: int = 0) -> DataFrame:
-    """Add a grouped row's share of the column total (a scalar subquery)."""
-    whole = df.agg(F.sum(value)).scalar()
+def with_share_of_labels(df: DataFrame, name: str, value: str, *, scale: int = 0) -> DataFrame:
+    """Add a grouped row's share of the column total.
+
+    Only for results grouped on a fixed label set (payment classes, menu
+    classes): the total is a window over all grouped rows, which puts those few
+    rows in one partition instead of scanning the source a second time.
+    """
+    whole = F.sum(value).over(Window.partitionBy())
     return with_percent(df.withColumn("_whole", whole), name, F.col(value), F.col("_whole"), scale=scale).drop("_whole")
 
 
@@ -51,7 +56,7 @@ def revenue_by_payment(transactions: DataFrame) -> DataFrame:
         F.sum("total").cast(MONEY_SUM).alias("ingresos"),
         F.count(F.lit(1)).alias("transacciones"),
     )
-    return with_share_of_all(grouped, "pct_transacciones", "transacciones").orderBy(
+    return with_share_of_labels(grouped, "pct_transacciones", "transacciones").orderBy(
         F.col("ingresos").desc(), F.col("metodo_pago_clean").asc_nulls_last()
     )
 
@@ -145,7 +150,7 @@ def revenue_by_menu_class(products: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("productos"),
         F.sum("ingresos_totales").cast(MONEY_SUM).alias("ingresos"),
     )
-    return with_share_of_all(grouped, "pct_ingresos", "ingresos", scale=2).orderBy(
+    return with_share_of_labels(grouped, "pct_ingresos", "ingresos", scale=2).orderBy(
         F.col("ingresos").desc(), F.col("clasificacion_menu").asc_nulls_last()
     )
 
@@ -164,7 +169,7 @@ def _leading_payment(cells: DataFrame) -> DataFrame:
         F.sum("ingresos").alias("ingresos"), F.sum("transacciones").alias("transacciones")
     )
     return (
-        with_share_of_all(by_method, "pct_transacciones", "transacciones")
+        with_share_of_labels(by_method, "pct_transacciones", "transacciones")
         .orderBy(F.col("ingresos").desc(), F.col("metodo_pago_clean").asc_nulls_last())
         .limit(1)
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillpark.sources.parallel import spread
+
 TICKETS = "ticket_rows"
 LINES = "line_rows"
 TALLIES = "item_tallies"
@@ -22,7 +24,8 @@ def export_path(folder: str, name: str) -> str:
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(export_path(folder, name))
+    """One export table; spread over the cluster when it arrives in too few splits."""
+    return spread(spark.read.parquet(export_path(folder, name)))
 
 
 def read_tickets(spark: SparkSession, folder: str) -> DataFrame:
