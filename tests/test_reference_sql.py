@@ -20,6 +20,9 @@ CASES = [
     (q.headline_kpis, reports_sql.HEADLINE_KPIS_SQL, False),
     (q.daypart_weekday_revenue, reports_sql.DAYPART_WEEKDAY_REVENUE_SQL, False),
     (q.payment_by_month, reports_sql.PAYMENT_BY_MONTH_SQL, True),
+    (q.revenue_by_hour, reports_sql.REVENUE_BY_HOUR_SQL, True),
+    (q.basket_size, reports_sql.BASKET_SIZE_SQL, True),
+    (q.refunds_by_month, reports_sql.REFUNDS_BY_MONTH_SQL, True),
     (q.section_by_month, reports_sql.SECTION_BY_MONTH_SQL, False),
     (q.reconcile_item_counts, reports_sql.RECONCILE_ITEM_COUNTS_SQL, False),
     (q.ticket_line_reconciliation, reports_sql.TICKET_LINE_RECONCILIATION_SQL, False),

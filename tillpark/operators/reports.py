@@ -91,6 +91,31 @@ def daypart_weekday_revenue(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("day_of_week", "franja_horaria").agg(*_ticket_measures("ingresos"))
 
 
+def revenue_by_hour(transactions: DataFrame) -> DataFrame:
+    """Revenue, tickets and mean ticket per hour of the day (no hour is its own row)."""
+    return (
+        transactions.groupBy("hora")
+        .agg(*_ticket_measures("ingresos"))
+        .orderBy(F.col("hora").asc_nulls_last())
+    )
+
+
+def basket_size(items: DataFrame) -> DataFrame:
+    """Tickets and their line revenue per number of lines on the ticket.
+
+    Lines are counted per ticket first (partial aggregation keeps a large
+    ticket to one row per task), then tickets per line count.
+    """
+    per_ticket = items.groupBy("id").agg(
+        F.count(F.lit(1)).alias("lineas"), F.sum("revenue").alias("ingresos")
+    )
+    return (
+        per_ticket.groupBy("lineas")
+        .agg(F.count(F.lit(1)).alias("tickets"), F.sum("ingresos").cast(MONEY_SUM).alias("ingresos"))
+        .orderBy("lineas")
+    )
+
+
 def payment_by_month(transactions: DataFrame) -> DataFrame:
     """Revenue and ticket share of each payment method within each month.
 

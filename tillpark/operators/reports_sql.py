@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the revenue reports and the reconciliations."""
 
-from tillpark.operators.sql_parts import percent_of, percent_of_money
+from tillpark.operators.sql_parts import money, percent_of, percent_of_money, sale_date
 from tillpark.operators.summaries_sql import BOTH_SIDES, LINE_SIDE, PRODUCT_SIDE, TICKET_SIDE
 
 _TICKET_MEASURES = """CAST(sum(total) AS DECIMAL(28,2)) AS {revenue},
@@ -129,3 +129,33 @@ SELECT coalesce(t.id, l.id) AS id, coalesce(tickets, 0) AS tickets, total_ticket
        CAST(total_ticket - ingresos_lineas AS DECIMAL(28,2)) AS diferencia
 FROM t FULL OUTER JOIN l ON t.id = l.id
 """
+
+REVENUE_BY_HOUR_SQL = TICKET_SIDE + f"""
+SELECT hora, {_TICKET_MEASURES.format(revenue='ingresos')}
+FROM transactions GROUP BY hora ORDER BY hora NULLS LAST
+"""
+
+BASKET_SIZE_SQL = LINE_SIDE + """
+SELECT lineas, count(*) AS tickets, CAST(sum(ingresos) AS DECIMAL(28,2)) AS ingresos
+FROM (SELECT id, count(*) AS lineas, sum(revenue) AS ingresos FROM items GROUP BY id)
+GROUP BY lineas ORDER BY lineas
+"""
+
+REFUNDS_BY_MONTH_SQL = f"""
+SELECT month, metodo_pago_clean, count(*) AS reembolsos, CAST(sum(monto) AS DECIMAL(28,2)) AS monto
+FROM (
+    SELECT CAST(month({sale_date('fecha_ingreso')}) AS INTEGER) AS month,
+           CASE WHEN contains(metodo_pago, 'Débito') THEN 'Debito'
+                WHEN contains(metodo_pago, 'Efectivo') THEN 'Efectivo'
+                WHEN contains(metodo_pago, 'Crédito') THEN 'Credito'
+                WHEN contains(metodo_pago, 'Transferencia') THEN 'Transferencia'
+                WHEN contains(metodo_pago, 'Edenred') THEN 'Edenred'
+                WHEN contains(metodo_pago, 'Sodexo') THEN 'Sodexo'
+                ELSE 'Otro' END AS metodo_pago_clean,
+           {money('total')} AS monto
+    FROM ticket_rows
+)
+WHERE monto < 0
+GROUP BY month, metodo_pago_clean
+ORDER BY month NULLS LAST, metodo_pago_clean
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpark.functions import parse_money
+from tillpark.functions import MONEY_SUM, parse_money, payment_class, sale_date
 from tillpark.schemas import LINE_COLUMNS, TICKET_COLUMNS
 
 ROUNDING_PRODUCT = "Ley Redondeo"
@@ -90,6 +90,26 @@ def validate_items(raw: DataFrame, rounding_product: str = ROUNDING_PRODUCT) ->
     )
 
 
+def refunds_by_month(raw: DataFrame) -> DataFrame:
+    """Refund tickets (readable negative totals) per sale month and payment method.
+
+    Refunds are dropped by staging, so they are counted here from the export.
+    A refund without a date has a NULL month.
+    """
+    df = name_by_position(raw, TICKET_COLUMNS)
+    amount = parse_money(F.col("total"))
+    refunds = df.select(
+        F.month(sale_date(F.col("fecha_ingreso"), required=False)).alias("month"),
+        payment_class(F.col("metodo_pago")).alias("metodo_pago_clean"),
+        amount.alias("monto"),
+    ).where(F.col("monto") < 0)
+    return (
+        refunds.groupBy("month", "metodo_pago_clean")
+        .agg(F.count(F.lit(1)).alias("reembolsos"), F.sum("monto").cast(MONEY_SUM).alias("monto"))
+        .orderBy(F.col("month").asc_nulls_last(), F.col("metodo_pago_clean"))
+    )
+
+
 def validation_counts(raw: DataFrame) -> DataFrame:
     """One row: tickets read, tickets that pass staging and the difference."""
     df = name_by_position(raw, TICKET_COLUMNS)

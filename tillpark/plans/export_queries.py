@@ -221,6 +221,18 @@ def daypart_weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daypart_weekday_revenue(transactions(spark, folder))
 
 
+def revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_hour(transactions(spark, folder))
+
+
+def basket_size(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.basket_size(items(spark, folder))
+
+
+def refunds_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.refunds_by_month(exports.read_tickets(spark, folder))
+
+
 def payment_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_by_month(transactions(spark, folder))
 
