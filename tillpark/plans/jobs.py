@@ -26,6 +26,7 @@ from tillpark.schemas import (
     TICKET_COLUMNS,
     TICKET_SHEET,
 )
+from tillpark.session import ensure_checkpoint_dir
 from tillpark.sources import staging_csv, tables, workbook
 
 REPORTS = (
@@ -59,6 +60,7 @@ def extract_job(spark: SparkSession, sales_workbooks: str, cashflow_workbooks: s
     table with the sheet's data rows read and the rows staged.
     """
     layers = Layers(root)
+    ensure_checkpoint_dir(spark)
     # Decoding is the costly step: decode the ticket sheet once, checkpoint it,
     # and run the staging checks on it before anything is written.
     raw_tickets = workbook.read_sheet(spark, sales_workbooks, TICKET_SHEET, TICKET_COLUMNS).checkpoint()
@@ -101,6 +103,7 @@ def build_processed(staged_tickets: DataFrame, staged_lines: DataFrame) -> dict[
     hour (failing on an impossible one) and cuts the lineage the summaries and
     writes then share.
     """
+    ensure_checkpoint_dir(staged_tickets.sparkSession)
     transactions = enrich.enrich_transactions(staged_tickets).checkpoint()
     items = enrich.enrich_items(staged_lines).checkpoint()
     return {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,35 +34,46 @@ def register_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return counts
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Highest ``version=N`` folder under ``root``, or None when there is none."""
+def _log_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_versions"
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        versions = spark.read.parquet(root)
+        return spark.read.parquet(_log_path(root))
     except AnalysisException:
         return None
-    if VERSION_COLUMN not in versions.columns:
-        return None
-    return versions.agg(F.max(VERSION_COLUMN)).first()[0]
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION_COLUMN}={version}"
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the last committed version of the table at ``root``, or None."""
+    log = _versions(spark, root)
+    if log is None:
+        return None
+    return log.agg(F.max(VERSION_COLUMN)).first()[0]
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of a versioned table."""
-    version = current_version(spark, root)
-    if version is None:
+    """The last committed version of a versioned table."""
+    log = _versions(spark, root)
+    row = None if log is None else log.orderBy(F.col(VERSION_COLUMN).desc()).first()
+    if row is None:
         raise FileNotFoundError(f"no version of a table under {root}")
-    return spark.read.parquet(version_path(root, version))
+    return spark.read.parquet(row["path"])
 
 
 def write_next_version(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table at ``root``; return its number.
 
-    A table is never overwritten while it is read: each change is a new folder,
-    and readers take the highest one.
+    Each version goes to a new folder, and only then is it added to the table's
+    version log (one small row per version).  Readers follow the log, so a
+    version whose write was interrupted is never seen, the table is never
+    overwritten while it is being read, and nothing is deleted.
     """
-    version = (current_version(df.sparkSession, root) or 0) + 1
-    df.write.mode("errorifexists").parquet(version_path(root, version))
+    spark = df.sparkSession
+    version = (current_version(spark, root) or 0) + 1
+    path = f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame([(version, path)], f"{VERSION_COLUMN} bigint, path string")
+    entry.coalesce(1).write.mode("append").parquet(_log_path(root))
     return version

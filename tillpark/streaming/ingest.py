@@ -112,19 +112,20 @@ def stream_daily_revenue(
     return spark.read.parquet(output).orderBy("fecha")
 
 
-_TOTALS = "totals"
+def _totals_slot(state: str, batch_id: int) -> str:
+    """Running totals alternate between two folders by batch parity.
+
+    Batch ``n`` reads the slot batch ``n - 1`` wrote and rewrites the other one,
+    so a replayed batch starts again from the same totals.
+    """
+    return f"{state}/totals/slot={batch_id % 2}"
 
 
 def _previous_totals(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
-    root = f"{state}/{_TOTALS}"
-    try:
-        ids = [r[0] for r in spark.read.parquet(root).select("batch_id").distinct().collect()]
-    except Exception:
-        return None
-    earlier = [i for i in ids if i < batch_id]
-    if not earlier:
+    if batch_id == 0:
         return None
-    return spark.read.parquet(f"{root}/batch_id={max(earlier)}")
+    previous = spark.read.parquet(_totals_slot(state, batch_id - 1))
+    return previous.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
 
 
 def stream_product_summary(
@@ -164,16 +165,16 @@ def stream_product_summary(
         )
         previous = _previous_totals(batch.sparkSession, state, batch_id)
         if previous is not None:
-            delta = delta.unionByName(previous.drop("batch_id")).groupBy("producto", "seccion").agg(
+            delta = delta.unionByName(previous).groupBy("producto", "seccion").agg(
                 F.sum("cantidad").cast("bigint").alias("cantidad"),
                 F.sum("ingresos_totales").cast(MONEY_SUM).alias("ingresos_totales"),
                 F.sum("precio_suma").cast(MONEY_SUM).alias("precio_suma"),
                 F.sum("precio_n").cast("bigint").alias("precio_n"),
                 F.sum("n_transacciones").cast("bigint").alias("n_transacciones"),
             )
-        current = f"{state}/{_TOTALS}/batch_id={batch_id}"
-        tables.write_parquet(delta, current)
-        totals = batch.sparkSession.read.parquet(current)
+        current = _totals_slot(state, batch_id)
+        tables.write_parquet(delta.withColumn("batch_id", F.lit(batch_id)), current)
+        totals = batch.sparkSession.read.parquet(current).drop("batch_id")
         classified = summaries.product_summary_from_pairs(summaries.with_mean_price(totals))
         tables.write_parquet(classified, output)
 
