@@ -209,3 +209,11 @@ def test_approx_reach_within_five_percent(spark, sf001):
     approx = {(r.producto, r.seccion): r.tickets_aprox for r in reach.approx_product_reach(items).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_headline_with_no_valid_ticket_is_one_empty_row(spark):
+    tx = enrich.enrich_transactions(validate.validate_transactions(tickets(spark, [(1, DAY, "bad", None)])))
+    items = enrich.enrich_items(validate.validate_items(lines(spark, [(1, DAY, "A", "S", "5", None)])))
+    row = reports.headline_kpis(tx, items).first()
+    assert row.transacciones == 0 and row.ticket_promedio is None and row.metodo_lider is None
+    assert row.producto_lider == "A"

@@ -229,7 +229,7 @@ def headline_kpis(transactions: DataFrame, items: DataFrame) -> DataFrame:
     return totals.select(
         "ingresos_totales",
         "transacciones",
-        (F.col("ingresos_totales").cast("double") / F.col("transacciones")).alias("ticket_promedio"),
+        F.try_divide(F.col("ingresos_totales").cast("double"), F.col("transacciones")).alias("ticket_promedio"),
         payment.select("metodo_pago_clean").scalar().alias("metodo_lider"),
         payment.select("pct_transacciones").scalar().alias("pct_metodo_lider"),
         daypart.select("franja_horaria").scalar().alias("franja_lider"),
