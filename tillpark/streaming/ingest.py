@@ -31,6 +31,21 @@ from tillpark.sources import exports, tables
 TICKET_FILES = f"{exports.TICKETS}*.parquet"
 LINE_FILES = f"{exports.LINES}*.parquet"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a provider.
+
+    The product stream remembers every (product, section, ticket) it has seen,
+    which outgrows executor memory with the default in-memory store.  Spark
+    records the provider in the checkpoint, so a restarted stream keeps the one
+    it started with.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None) in (None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
 
 def read_export_stream(
     spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int | None = None
@@ -93,6 +108,7 @@ def stream_daily_revenue(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the daily table current from the ticket stream; late tickets count in their day."""
+    use_disk_backed_state(spark)
     output = output or fresh_folder(spark, "stream-daily")
     checkpoint = checkpoint or f"{output}_checkpoint"
     stream = read_export_stream(spark, folder, TICKET_FILES, RAW_TICKETS, files_per_batch)
@@ -136,6 +152,7 @@ def stream_product_summary(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the products table and menu classes current from the line stream."""
+    use_disk_backed_state(spark)
     output = output or fresh_folder(spark, "stream-products")
     checkpoint = checkpoint or f"{output}_checkpoint"
     state = f"{output}_state"
