@@ -1,20 +1,34 @@
-"""Merging a later export into versioned processed tables.
-
-The transactions, items and daily tables are kept as versioned Parquet tables
-(``version=N`` folders under one root).  A merge reads the current version and
-writes the next one, so a table is never overwritten while it is being read
-and an interrupted merge leaves the current version intact.  Merging the same
-export again yields a version with the same rows.
+"""Merging a later export into versioned, month-partitioned processed tables.
+
+The transactions, items and daily tables are versioned Parquet tables whose
+files are grouped by sale month.  A merge finds the months it touches (the
+later export's months, plus the months of rows it replaces, since a corrected
+ticket may move), rewrites only those months into a new version and carries
+every other month over by reference.  A table is never overwritten while it is
+read, an interrupted merge leaves the current version intact, and merging the
+same export again yields the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillpark.operators import enrich, merge, summaries, validate
+from tillpark.session import ensure_checkpoint_dir
 from tillpark.sources import tables
 
 
+def sale_month() -> Column:
+    """Partition key of the processed tables: the sale month as ``yyyy-MM``."""
+    return F.date_format(F.col("fecha"), "yyyy-MM")
+
+
+def _months(df: DataFrame) -> set:
+    # One row per calendar month present: a handful of values.
+    return {r[0] for r in df.select(sale_month().alias("m")).distinct().collect()}
+
+
 def processed_tickets(raw_tickets: DataFrame) -> DataFrame:
     return enrich.enrich_transactions(validate.validate_transactions(raw_tickets))
 
@@ -25,31 +39,51 @@ def processed_lines(raw_lines: DataFrame) -> DataFrame:
 
 def start_transactions(spark: SparkSession, root: str, raw_tickets: DataFrame) -> DataFrame:
     """First version of the transactions table: one row per ticket id."""
-    tables.write_next_version(merge.one_row_per_id(processed_tickets(raw_tickets)), root)
+    tables.write_version(merge.one_row_per_id(processed_tickets(raw_tickets)), root, sale_month())
     return tables.read_current(spark, root)
 
 
 def start_items(spark: SparkSession, root: str, raw_lines: DataFrame) -> DataFrame:
-    tables.write_next_version(processed_lines(raw_lines), root)
+    tables.write_version(processed_lines(raw_lines), root, sale_month())
     return tables.read_current(spark, root)
 
 
 def start_daily(spark: SparkSession, root: str, transactions: DataFrame) -> DataFrame:
-    tables.write_next_version(summaries.daily_summary(transactions), root)
+    tables.write_version(summaries.daily_summary(transactions), root, sale_month())
     return tables.read_current(spark, root)
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def _upsert_tickets(spark: SparkSession, root: str, later: DataFrame) -> tuple[set, DataFrame]:
+    """Upsert ``later`` into the transactions table; return the touched months and dates."""
+    current = tables.read_current(spark, root)
+    replaced = current.join(later.select("id").distinct(), "id", "left_semi").select("id", "fecha")
+    dates = _checkpointed(merge.touched_dates(current, later))
+    touched = _months(later) | _months(replaced)
+    changed = merge.upsert_transactions(tables.read_current(spark, root, touched), later)
+    tables.write_version(changed, root, sale_month(), touched)
+    return touched, dates
+
+
 def merge_ticket_export(spark: SparkSession, root: str, later_raw: DataFrame) -> DataFrame:
     """Upsert a later ticket export by id into the transactions table at ``root``."""
-    current = tables.read_current(spark, root)
-    tables.write_next_version(merge.upsert_transactions(current, processed_tickets(later_raw)), root)
+    later = _checkpointed(processed_tickets(later_raw))
+    _upsert_tickets(spark, root, later)
     return tables.read_current(spark, root)
 
 
 def merge_item_export(spark: SparkSession, root: str, later_raw: DataFrame) -> DataFrame:
     """Replace, per ticket, the lines of every ticket the later export carries."""
+    later = _checkpointed(processed_lines(later_raw))
     current = tables.read_current(spark, root)
-    tables.write_next_version(merge.replace_ticket_lines(current, processed_lines(later_raw)), root)
+    replaced = current.join(later.select("id").distinct(), "id", "left_semi").select("fecha")
+    touched = _months(later) | _months(replaced)
+    changed = merge.replace_ticket_lines(tables.read_current(spark, root, touched), later)
+    tables.write_version(changed, root, sale_month(), touched)
     return tables.read_current(spark, root)
 
 
@@ -57,11 +91,10 @@ def merge_tickets_and_daily(
     spark: SparkSession, transactions_root: str, daily_root: str, later_raw: DataFrame
 ) -> DataFrame:
     """Upsert a later ticket export, then rewrite only the daily rows it touched."""
-    current = tables.read_current(spark, transactions_root)
-    later = processed_tickets(later_raw)
-    dates = merge.touched_dates(current, later)
-    tables.write_next_version(merge.upsert_transactions(current, later), transactions_root)
-    merged = tables.read_current(spark, transactions_root)
-    daily = tables.read_current(spark, daily_root)
-    tables.write_next_version(merge.refresh_daily(daily, merged, dates), daily_root)
+    later = _checkpointed(processed_tickets(later_raw))
+    touched, dates = _upsert_tickets(spark, transactions_root, later)
+    merged = tables.read_current(spark, transactions_root, touched)
+    daily = tables.read_current(spark, daily_root, touched)
+    refreshed = merge.refresh_daily(daily, merged, dates)
+    tables.write_version(refreshed, daily_root, sale_month(), touched)
     return tables.read_current(spark, daily_root).orderBy("fecha")

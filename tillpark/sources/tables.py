@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PROCESSED_TABLES = ("transactions", "items", "products", "daily")
 VERSION_COLUMN = "version"
@@ -38,7 +41,12 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/_versions"
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+_LOG_SCHEMA = "version bigint, part string, path string, table_schema string"
+PART_COLUMN = "_part"
+_NO_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(_log_path(root))
     except AnalysisException:
@@ -47,33 +55,66 @@ def _versions(spark: SparkSession, root: str) -> DataFrame | None:
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Number of the last committed version of the table at ``root``, or None."""
-    log = _versions(spark, root)
+    log = _log(spark, root)
     if log is None:
         return None
     return log.agg(F.max(VERSION_COLUMN)).first()[0]
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The last committed version of a versioned table."""
-    log = _versions(spark, root)
-    row = None if log is None else log.orderBy(F.col(VERSION_COLUMN).desc()).first()
-    if row is None:
+def _entries(spark: SparkSession, root: str) -> list:
+    """Log rows of the current version: one per stored partition."""
+    version = current_version(spark, root)
+    if version is None:
+        return []
+    return _log(spark, root).where(F.col(VERSION_COLUMN) == version).collect()
+
+
+def read_current(spark: SparkSession, root: str, parts=None) -> DataFrame:
+    """The current version of a versioned table, or only its ``parts``.
+
+    Only the folders of the requested partitions are listed and read.
+    """
+    entries = _entries(spark, root)
+    if not entries:
         raise FileNotFoundError(f"no version of a table under {root}")
-    return spark.read.parquet(row["path"])
+    wanted = None if parts is None else {_NO_PART if p is None else p for p in parts}
+    paths = [e["path"] for e in entries if e["path"] and (wanted is None or e["part"] in wanted)]
+    if not paths:
+        return spark.createDataFrame([], T.StructType.fromJson(json.loads(entries[0]["table_schema"])))
+    return spark.read.parquet(*paths)
 
 
-def write_next_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table at ``root``; return its number.
+def write_version(df: DataFrame, root: str, part: Column, touched=None) -> int:
+    """Write the next version of the table at ``root``, partitioned by ``part``.
 
-    Each version goes to a new folder, and only then is it added to the table's
-    version log (one small row per version).  Readers follow the log, so a
-    version whose write was interrupted is never seen, the table is never
-    overwritten while it is being read, and nothing is deleted.
+    ``df`` holds the new rows of the ``touched`` partitions (all partitions when
+    ``touched`` is None).  Partitions outside ``touched`` carry over from the
+    current version by reference, so a merge rewrites only what it touched.
+    The new version becomes visible when its rows are appended to the version
+    log; an interrupted write is never seen and nothing is deleted.
     """
     spark = df.sparkSession
-    version = (current_version(spark, root) or 0) + 1
-    path = f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame([(version, path)], f"{VERSION_COLUMN} bigint, path string")
-    entry.coalesce(1).write.mode("append").parquet(_log_path(root))
+    previous = _entries(spark, root)
+    version = (previous[0][VERSION_COLUMN] if previous else 0) + 1
+    folder = f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
+    df.withColumn(PART_COLUMN, part).write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(folder)
+    schema = df.schema.json()
+    written = {}
+    try:
+        files = spark.read.parquet(folder).inputFiles()
+    except AnalysisException:
+        files = []  # no rows, so no partition folders
+    for path in files:
+        directory = path.rsplit("/", 1)[0]
+        written[unquote(directory.rsplit(f"{PART_COLUMN}=", 1)[1])] = directory
+    rewritten = None if touched is None else {_NO_PART if p is None else p for p in touched}
+    rows = [(version, key, path, schema) for key, path in written.items()]
+    rows += [
+        (version, e["part"], e["path"], schema)
+        for e in previous
+        if e["path"] and rewritten is not None and e["part"] not in rewritten and e["part"] not in written
+    ]
+    if not rows:
+        rows = [(version, None, None, schema)]
+    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
     return version
