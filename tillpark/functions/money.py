@@ -15,6 +15,8 @@ MONEY_SUM = T.DecimalType(28, 2)
 # bare fraction), optional exponent.  Thousands separators, currency signs,
 # NaN and infinity are not numbers here.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A zero with any exponent (the decimal cast rejects e.g. 0E6494).
+ZERO_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_money(c: Column) -> Column:
@@ -24,7 +26,9 @@ def parse_money(c: Column) -> Column:
     more than 16 integer digits does not fit and reads as missing.
     """
     text = strip_outer_space(c.cast("string"))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(MONEY))
+    return F.when(text.rlike(ZERO_PATTERN), F.lit(0).cast(MONEY)).when(
+        text.rlike(NUMBER_PATTERN), text.try_cast(MONEY)
+    )
 
 
 def money_or_zero(c: Column) -> Column:

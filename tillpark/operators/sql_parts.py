@@ -10,6 +10,7 @@ from __future__ import annotations
 # Unicode White_Space plus U+001C..U+001F, spelled out for RE2 (whose \s is ASCII).
 _SPACE = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_ZERO = r"[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?"
 
 
 def strip(expr: str) -> str:
@@ -18,7 +19,10 @@ def strip(expr: str) -> str:
 
 def money(expr: str) -> str:
     text = strip(f"CAST({expr} AS VARCHAR)")
-    return f"(CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN TRY_CAST({text} AS DECIMAL(18,2)) END)"
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '{_ZERO}') THEN CAST(0 AS DECIMAL(18,2)) "
+        f"WHEN regexp_full_match({text}, '{_NUMBER}') THEN TRY_CAST({text} AS DECIMAL(18,2)) END)"
+    )
 
 
 def sale_date(expr: str) -> str:
