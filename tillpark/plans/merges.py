@@ -24,9 +24,9 @@ def sale_month() -> Column:
     return F.date_format(F.col("fecha"), "yyyy-MM")
 
 
-def _months(df: DataFrame) -> set:
+def _months(dates: DataFrame) -> set:
     # One row per calendar month present: a handful of values.
-    return {r[0] for r in df.select(sale_month().alias("m")).distinct().collect()}
+    return {r[0] for r in dates.select(sale_month().alias("m")).distinct().collect()}
 
 
 def processed_tickets(raw_tickets: DataFrame) -> DataFrame:
@@ -61,9 +61,8 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def _upsert_tickets(spark: SparkSession, root: str, later: DataFrame) -> tuple[set, DataFrame]:
     """Upsert ``later`` into the transactions table; return the touched months and dates."""
     current = tables.read_current(spark, root)
-    replaced = current.join(later.select("id").distinct(), "id", "left_semi").select("id", "fecha")
     dates = _checkpointed(merge.touched_dates(current, later))
-    touched = _months(later) | _months(replaced)
+    touched = _months(dates)
     changed = merge.upsert_transactions(tables.read_current(spark, root, touched), later)
     tables.write_version(changed, root, sale_month(), touched)
     return touched, dates
@@ -80,8 +79,7 @@ def merge_item_export(spark: SparkSession, root: str, later_raw: DataFrame) -> D
     """Replace, per ticket, the lines of every ticket the later export carries."""
     later = _checkpointed(processed_lines(later_raw))
     current = tables.read_current(spark, root)
-    replaced = current.join(later.select("id").distinct(), "id", "left_semi").select("fecha")
-    touched = _months(later) | _months(replaced)
+    touched = _months(merge.touched_dates(current, later))
     changed = merge.replace_ticket_lines(tables.read_current(spark, root, touched), later)
     tables.write_version(changed, root, sale_month(), touched)
     return tables.read_current(spark, root)

@@ -53,20 +53,23 @@ def _log(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the last committed version of the table at ``root``, or None."""
+def _entries(spark: SparkSession, root: str) -> list:
+    """Log rows of the current version: one per stored partition.
+
+    The log holds one small row per partition and version, so it is read whole.
+    """
     log = _log(spark, root)
     if log is None:
-        return None
-    return log.agg(F.max(VERSION_COLUMN)).first()[0]
+        return []
+    rows = log.collect()
+    latest = max(r[VERSION_COLUMN] for r in rows)
+    return [r for r in rows if r[VERSION_COLUMN] == latest]
 
 
-def _entries(spark: SparkSession, root: str) -> list:
-    """Log rows of the current version: one per stored partition."""
-    version = current_version(spark, root)
-    if version is None:
-        return []
-    return _log(spark, root).where(F.col(VERSION_COLUMN) == version).collect()
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the last committed version of the table at ``root``, or None."""
+    entries = _entries(spark, root)
+    return entries[0][VERSION_COLUMN] if entries else None
 
 
 def read_current(spark: SparkSession, root: str, parts=None) -> DataFrame:
