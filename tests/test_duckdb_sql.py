@@ -1,4 +1,4 @@
-"""Each query over the export tables against its DuckDB reference SQL."""
+"""Each query over the export tables against the same query written in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_dir, folder, query, sql, ordered):
+def test_query_matches_duckdb_sql(spark, data_dir, folder, query, sql, ordered):
     sf_dir = f"{data_dir}/{folder}"
     df = query(spark, sf_dir)
     rel = duck(sf_dir).sql(sql)

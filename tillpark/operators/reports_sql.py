@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the revenue reports and the reconciliations."""
+"""DuckDB SQL restating the revenue reports and reconciliations, for tests to compare against."""
 
 from tillpark.operators.sql_parts import money, percent_of, percent_of_money, sale_date
 from tillpark.operators.summaries_sql import BOTH_SIDES, LINE_SIDE, PRODUCT_SIDE, TICKET_SIDE

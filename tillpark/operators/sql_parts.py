@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference SQL that tests compare the jobs with.
+"""Building blocks of the DuckDB SQL that tests compare the jobs with.
 
 The SQL restates staging and enrichment independently of the Spark code, over
 tables named ``ticket_rows``, ``line_rows``, ``item_tallies`` and

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the processed tables and the menu-engineering summaries."""
+"""DuckDB SQL restating the processed tables and menu-engineering summaries, for tests to compare against."""
 
 from tillpark.operators.sql_parts import ITEMS, PRODUCTS, STAGED_LINES, STAGED_TICKETS, TRANSACTIONS, with_ctes
 

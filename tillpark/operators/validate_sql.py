@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for staging, profiling and the pass-through tables."""
+"""DuckDB SQL restating staging, profiling and the pass-through tables, for tests to compare against."""
 
 from tillpark.operators.sql_parts import STAGED_LINES, STAGED_TICKETS, money, with_ctes
 
