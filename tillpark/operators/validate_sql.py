@@ -8,30 +8,28 @@ STAGED_LINES_SQL = with_ctes(STAGED_LINES) + "SELECT * FROM staged_lines"
 
 _TOKENS = "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
 
-_TICKET_TEXT = (
-    "fecha_ingreso fecha_completado duracion dia_semana semana operador cliente correo telefono tipo_venta "
-    "mesa subtotal metodo_pago repartidor direccion costo_reparto descuento propina metodo_propina comentario "
-    "boleta total_boleta iva medio_venta"
+# The 26 ticket columns in sheet order.
+_TICKET_COLUMNS = (
+    "id fecha_ingreso fecha_completado duracion dia_semana semana operador cliente correo telefono tipo_venta "
+    "mesa total subtotal metodo_pago repartidor direccion costo_reparto descuento propina metodo_propina "
+    "comentario boleta total_boleta iva medio_venta"
 ).split()
 
+
+def _null_tokens(column: str) -> str:
+    return f"CASE WHEN {column} IN ({_TOKENS}) THEN NULL ELSE {column} END AS {column}"
+
+
 STAGED_TICKETS_TOKENS_NULLED_SQL = (
     with_ctes(STAGED_TICKETS)
-    + "SELECT id, "
-    + ", ".join(
-        f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" if c != "total" else c
-        for c in _TICKET_TEXT[:11]
-    )
-    + ", total, "
-    + ", ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in _TICKET_TEXT[11:])
+    + "SELECT "
+    + ", ".join(c if c in ("id", "total") else _null_tokens(c) for c in _TICKET_COLUMNS)
     + " FROM staged_tickets"
 )
 
 TICKET_SHEET_TEXT_SQL = (
     "SELECT CAST(id AS VARCHAR) AS id, "
-    + ", ".join(
-        f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}"
-        for c in _TICKET_TEXT[:11] + ["total"] + _TICKET_TEXT[11:]
-    )
+    + ", ".join(_null_tokens(c) for c in _TICKET_COLUMNS[1:])
     + " FROM ticket_rows"
 )
 
