@@ -21,6 +21,7 @@ CASES = [
     (q.daypart_weekday_revenue, reports_sql.DAYPART_WEEKDAY_REVENUE_SQL, False),
     (q.payment_by_month, reports_sql.PAYMENT_BY_MONTH_SQL, True),
     (q.revenue_by_hour, reports_sql.REVENUE_BY_HOUR_SQL, True),
+    (q.revenue_by_sale_type, reports_sql.REVENUE_BY_SALE_TYPE_SQL, True),
     (q.basket_size, reports_sql.BASKET_SIZE_SQL, True),
     (q.refunds_by_month, reports_sql.REFUNDS_BY_MONTH_SQL, True),
     (q.section_by_month, reports_sql.SECTION_BY_MONTH_SQL, False),

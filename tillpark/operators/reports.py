@@ -91,6 +91,15 @@ def daypart_weekday_revenue(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("day_of_week", "franja_horaria").agg(*_ticket_measures("ingresos"))
 
 
+def revenue_by_sale_type(transactions: DataFrame) -> DataFrame:
+    """Revenue, tickets and mean ticket per sale type (dine-in, take-away, delivery ...)."""
+    return (
+        transactions.groupBy("tipo_venta")
+        .agg(*_ticket_measures("ingresos"))
+        .orderBy(F.col("ingresos").desc(), F.col("tipo_venta").asc_nulls_last())
+    )
+
+
 def revenue_by_hour(transactions: DataFrame) -> DataFrame:
     """Revenue, tickets and mean ticket per hour of the day (no hour is its own row)."""
     return (

@@ -159,3 +159,8 @@ WHERE monto < 0
 GROUP BY month, metodo_pago_clean
 ORDER BY month NULLS LAST, metodo_pago_clean
 """
+
+REVENUE_BY_SALE_TYPE_SQL = TICKET_SIDE + f"""
+SELECT tipo_venta, {_TICKET_MEASURES.format(revenue='ingresos')}
+FROM transactions GROUP BY tipo_venta ORDER BY ingresos DESC, tipo_venta NULLS LAST
+"""

@@ -221,6 +221,10 @@ def daypart_weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daypart_weekday_revenue(transactions(spark, folder))
 
 
+def revenue_by_sale_type(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_sale_type(transactions(spark, folder))
+
+
 def revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_hour(transactions(spark, folder))
 

@@ -29,18 +29,6 @@ from tillpark.schemas import (
 from tillpark.session import ensure_checkpoint_dir
 from tillpark.sources import staging_csv, tables, workbook
 
-REPORTS = (
-    "revenue_by_month",
-    "revenue_by_payment",
-    "top_products",
-    "revenue_by_menu_class",
-    "revenue_by_daypart",
-    "revenue_by_weekday",
-    "weekend_vs_weekday",
-    "top_sections",
-)
-
-
 def _count_rows(observation: Observation) -> int:
     return int(observation.get["n"])
 
