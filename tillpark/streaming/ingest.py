@@ -56,8 +56,14 @@ def read_export_stream(
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool = True) -> None:
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+def _run(writer, every: str | None = None) -> None:
+    """Start the query; by default process the files present now and stop.
+
+    With ``every`` (e.g. ``"1 minute"``) the query keeps running, one micro-batch
+    per interval, until it is stopped or fails.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = writer.trigger(**trigger).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -69,6 +75,7 @@ def stream_ticket_ingest(
     output: str | None = None,
     checkpoint: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Append validated, enriched tickets from new export files to ``output``.
 
@@ -80,7 +87,7 @@ def stream_ticket_ingest(
     checkpoint = checkpoint or f"{output}_checkpoint"
     stream = read_export_stream(spark, folder, TICKET_FILES, RAW_TICKETS, files_per_batch)
     enriched = enrich.enrich_transactions(validate.validate_transactions(stream))
-    _run(enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output))
+    _run(enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output), every)
     return spark.read.parquet(output)
 
 
@@ -90,13 +97,14 @@ def stream_item_ingest(
     output: str | None = None,
     checkpoint: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Append validated, enriched item lines from new export files to ``output``."""
     output = output or fresh_folder(spark, "stream-items")
     checkpoint = checkpoint or f"{output}_checkpoint"
     stream = read_export_stream(spark, folder, LINE_FILES, RAW_LINES, files_per_batch)
     enriched = enrich.enrich_items(validate.validate_items(stream))
-    _run(enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output))
+    _run(enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output), every)
     return spark.read.parquet(output)
 
 
@@ -106,6 +114,7 @@ def stream_daily_revenue(
     output: str | None = None,
     checkpoint: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the daily table current from the ticket stream; late tickets count in their day."""
     use_disk_backed_state(spark)
@@ -124,7 +133,7 @@ def stream_daily_revenue(
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables.write_parquet(batch, output)
 
-    _run(daily.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish))
+    _run(daily.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish), every)
     return spark.read.parquet(output).orderBy("fecha")
 
 
@@ -150,6 +159,7 @@ def stream_product_summary(
     output: str | None = None,
     checkpoint: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the products table and menu classes current from the line stream."""
     use_disk_backed_state(spark)
@@ -196,5 +206,5 @@ def stream_product_summary(
         tables.write_parquet(classified, output)
 
     query = lines.unionByName(first_of_pair)
-    _run(query.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish))
+    _run(query.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish), every)
     return spark.read.parquet(output).orderBy(F.col("ingresos_totales").desc(), "producto", "seccion")
