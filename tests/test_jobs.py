@@ -117,3 +117,12 @@ def test_transform_fails_before_replacing_tables(spark, tmp_folder):
     with pytest.raises(Exception, match="impossible sale date"):
         jobs.transform_job(spark, root)
     assert spark.read.parquet(Layers(root).processed("transactions")).count() == before
+
+
+def test_command_line_report(spark, sf001, tmp_folder, capsys):
+    from tillpark.__main__ import main
+
+    main(["report", "revenue_by_daypart", "--exports", sf001])
+    assert "franja_horaria" in capsys.readouterr().out
+    main(["report", "revenue_by_daypart", "--exports", sf001, "--output", f"{tmp_folder}/daypart"])
+    assert spark.read.parquet(f"{tmp_folder}/daypart").count() == 5
