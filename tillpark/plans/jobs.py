@@ -29,6 +29,7 @@ from tillpark.schemas import (
 from tillpark.session import ensure_checkpoint_dir
 from tillpark.sources import staging_csv, tables, workbook
 
+
 def _count_rows(observation: Observation) -> int:
     return int(observation.get["n"])
 
