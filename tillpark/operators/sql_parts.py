@@ -131,11 +131,14 @@ menu AS (
     SELECT CAST(sum(cantidad) AS HUGEINT) AS total, count(*) AS n, avg(precio_promedio) AS cut FROM pairs
 ),
 mixed AS (
-    SELECT p.*, m.n, m.cut,
-        CAST(p.cantidad AS HUGEINT) * 100000 // m.total AS q0,
-        CAST(p.cantidad AS HUGEINT) * 100000 - (CAST(p.cantidad AS HUGEINT) * 100000 // m.total) * m.total AS r,
-        m.total
-    FROM pairs p, menu m
+    SELECT p.*,
+        (SELECT n FROM menu) AS n,
+        (SELECT cut FROM menu) AS cut,
+        (SELECT total FROM menu) AS total,
+        CAST(p.cantidad AS HUGEINT) * 100000 // (SELECT total FROM menu) AS q0,
+        CAST(p.cantidad AS HUGEINT) * 100000
+            - (CAST(p.cantidad AS HUGEINT) * 100000 // (SELECT total FROM menu)) * (SELECT total FROM menu) AS r
+    FROM pairs p
 ),
 products AS (
     SELECT
