@@ -43,6 +43,7 @@ CASES = [
     (q.validation_counts, validate_sql.VALIDATION_COUNTS_SQL, False),
     (q.distinct_profile, validate_sql.DISTINCT_PROFILE_SQL, False),
     (q.duplicate_ticket_audit, validate_sql.DUPLICATE_TICKET_AUDIT_SQL, False),
+    (q.ticket_versions, validate_sql.TICKET_VERSIONS_SQL, False),
     (q.stage_item_counts, validate_sql.STAGE_ITEM_COUNTS_SQL, False),
     (q.stage_cashflow, validate_sql.STAGE_CASHFLOW_SQL, False),
     (q.expense_totals, validate_sql.EXPENSE_TOTALS_SQL, True),

@@ -217,3 +217,10 @@ def test_headline_with_no_valid_ticket_is_one_empty_row(spark):
     row = reports.headline_kpis(tx, items).first()
     assert row.transacciones == 0 and row.ticket_promedio is None and row.metodo_lider is None
     assert row.producto_lider == "A"
+
+
+def test_ticket_versions_lists_changed_columns(spark):
+    raw = tickets(spark, [(1, DAY, "5", None), (1, DAY, "5", None), (1, "03/01/2024 10:00", "6", "Efectivo"),
+                          (2, DAY, "1", None), (2, DAY, "1", None), (3, DAY, "1", None)])
+    rows = [tuple(r) for r in validate.ticket_versions(raw).collect()]
+    assert rows == [(1, 2, "fecha_ingreso, total, metodo_pago")]

@@ -146,3 +146,29 @@ def duplicate_ticket_audit(raw: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def ticket_versions(raw: DataFrame) -> DataFrame:
+    """For tickets exported with differing versions, which columns differ.
+
+    Identical copies are collapsed first; then, per ticket id, a column differs
+    when its versions hold two different values or a value and a NULL.  Only
+    minimum, maximum and NULL counts are aggregated, so no row is duplicated.
+    Columns are listed in sheet order, separated by ", ".
+    """
+    df = name_by_position(raw, TICKET_COLUMNS).withColumn("id", _as_id(F.col("id")))
+    versions = df.groupBy(*TICKET_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    others = [c for c in TICKET_COLUMNS if c != "id"]
+    stats = []
+    for c in others:
+        stats += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"), F.count_if(F.col(c).isNull()).alias(f"{c}__nulls")]
+    per_id = versions.groupBy("id").agg(F.count(F.lit(1)).alias("versiones"), *stats).where(F.col("versiones") > 1)
+    changed = [
+        F.when(
+            (F.col(f"{c}__min") != F.col(f"{c}__max"))
+            | ((F.col(f"{c}__nulls") > 0) & F.col(f"{c}__max").isNotNull()),
+            F.lit(c),
+        )
+        for c in others
+    ]
+    return per_id.select("id", "versiones", F.concat_ws(", ", *changed).alias("columnas_distintas"))

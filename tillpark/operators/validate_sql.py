@@ -74,3 +74,17 @@ FROM expense_rows
 GROUP BY item
 ORDER BY total DESC NULLS LAST, item ASC NULLS LAST
 """
+
+TICKET_VERSIONS_SQL = (
+    "SELECT id, versiones, concat_ws(', ', "
+    + ", ".join(
+        f"CASE WHEN min_{c} <> max_{c} OR (nulls_{c} > 0 AND max_{c} IS NOT NULL) THEN '{c}' END"
+        for c in _TICKET_COLUMNS[1:]
+    )
+    + ") AS columnas_distintas FROM (SELECT CAST(id AS BIGINT) AS id, count(*) AS versiones, "
+    + ", ".join(
+        f"min({c}) AS min_{c}, max({c}) AS max_{c}, count(*) FILTER (WHERE {c} IS NULL) AS nulls_{c}"
+        for c in _TICKET_COLUMNS[1:]
+    )
+    + " FROM (SELECT DISTINCT * FROM ticket_rows) GROUP BY id HAVING count(*) > 1)"
+)

@@ -103,6 +103,10 @@ def duplicate_ticket_audit(spark: SparkSession, folder: str) -> DataFrame:
     return validate.duplicate_ticket_audit(exports.read_tickets(spark, folder))
 
 
+def ticket_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.ticket_versions(exports.read_tickets(spark, folder))
+
+
 def stage_exports(spark: SparkSession, folder: str, root: str) -> None:
     """Stage Parquet exports (instead of workbooks) into the staging layer of ``root``."""
     layers = Layers(root)
