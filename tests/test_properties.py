@@ -62,3 +62,18 @@ def test_daily_revenue_sums_to_ticket_revenue(spark, sf001):
     daily = q.daily_summary(spark, sf001).agg(F.sum("ingresos"), F.sum("transacciones")).first()
     tickets = q.transactions(spark, sf001).agg(F.sum("total"), F.count("id")).first()
     assert daily[0] == tickets[0] and daily[1] == tickets[1]
+
+
+def test_arrival_lateness_matches_a_running_maximum(spark, sf001):
+    import pandas as pd
+
+    from tillpark.operators import arrival
+    from tillpark.sources import exports
+
+    table = spark.read.parquet(f"{sf001}/ticket_rows.parquet")
+    # Small chunks so the prefix over chunks is exercised as well as the window within one.
+    got = {r.dias_atraso: r.tickets for r in arrival.arrival_lateness(exports.with_file_position(table), chunk_rows=500).collect()}
+    rows = pd.read_parquet(f"{sf001}/ticket_rows.parquet")
+    dates = pd.to_datetime(rows.fecha_ingreso.str.extract(r"([0-9]{2}/[0-9]{2}/[0-9]{4})")[0], format="%d/%m/%Y").dropna()
+    late = (dates.cummax().shift(1) - dates).dt.days.fillna(0).clip(lower=0).astype(int)
+    assert got == late.value_counts().to_dict()

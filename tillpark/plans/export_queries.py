@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpark.operators import cashflow, enrich, reach, reconcile, reports, summaries, validate
+from tillpark.operators import arrival, cashflow, enrich, reach, reconcile, reports, summaries, validate
 from tillpark.plans import jobs
 from tillpark.plans.layers import Layers
 from tillpark.schemas import EXPENSES, STAGED_LINES, STAGED_TICKETS, TALLIES
@@ -103,6 +103,12 @@ def duplicate_ticket_audit(spark: SparkSession, folder: str) -> DataFrame:
     return validate.duplicate_ticket_audit(exports.read_tickets(spark, folder))
 
 
+def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per days they arrived behind later-dated tickets, in export order."""
+    path = exports.export_path(folder, exports.TICKETS)
+    return arrival.arrival_lateness(exports.with_file_position(spark.read.parquet(path)))
+
+
 def ticket_versions(spark: SparkSession, folder: str) -> DataFrame:
     return validate.ticket_versions(exports.read_tickets(spark, folder))
 

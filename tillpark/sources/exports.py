@@ -8,7 +8,8 @@ query uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillpark.sources.parallel import spread
 
@@ -42,3 +43,25 @@ def read_tallies(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_expenses(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, folder, EXPENSES)
+
+
+def with_file_position(df: DataFrame, name: str = "_pos") -> DataFrame:
+    """Add each row's position in export order: files by path, then row within file.
+
+    ``df`` must be a Parquet scan (the position comes from the file metadata).
+    Per-file row counts (one row per file) give each file's offset; adaptive
+    execution broadcasts that small table when it is small enough.
+    """
+    located = df.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    offsets = (
+        located.groupBy("_file")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_file", F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
+    )
+    return (
+        located.join(offsets, "_file")
+        .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_row"))
+        .drop("_file", "_row", "_off")
+    )
