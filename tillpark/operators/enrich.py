@@ -89,3 +89,19 @@ def enrich_items(staged: DataFrame, rounding_product: str = ROUNDING_PRODUCT) ->
     df = df.withColumn("revenue", (F.col("precio") - F.col("descuento")).cast(MONEY))
     df = df.where(~F.col("producto").eqNullSafe(F.lit(rounding_product)))
     return df.select(*ITEMS.fieldNames())
+
+
+def line_counts(staged: DataFrame, rounding_product: str = ROUNDING_PRODUCT) -> DataFrame:
+    """One row: staged lines, processed lines and (product, section) pairs, in one pass.
+
+    Uses the same stripping and rounding-line rule as :func:`enrich_items`; a pair
+    needs both names present, as in the product summary.
+    """
+    product = strip_outer_space(F.col("producto"))
+    section = strip_outer_space(F.col("seccion"))
+    kept = ~product.eqNullSafe(F.lit(rounding_product))
+    return staged.agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.count_if(kept).alias("kept"),
+        F.count_distinct(F.when(kept, product), F.when(kept, section)).alias("pairs"),
+    )

@@ -180,28 +180,28 @@ def register_tables(spark: SparkSession, folder: str, root: str | None = None) -
 
 
 def run_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of every staged and processed table of one run."""
-    staged_tickets = validate.validate_transactions(exports.read_tickets(spark, folder))
-    staged_lines = validate.validate_items(exports.read_lines(spark, folder))
-    enriched_items = enrich.enrich_items(staged_lines)
-    parts = {
-        "staging_transactions": staged_tickets,
-        "staging_items": staged_lines,
-        "staging_items_count": cashflow.stage_item_counts(exports.read_tallies(spark, folder)),
-        "staging_cashflow": cashflow.stage_cashflow(exports.read_expenses(spark, folder)),
-        "transactions": enrich.enrich_transactions(staged_tickets),
-        "items": enriched_items,
-        "products": summaries.product_pairs(enriched_items),
-        "daily": summaries.daily_summary(enrich.enrich_transactions(staged_tickets)),
-    }
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas")
-        for name, df in parts.items()
-    ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    """Row counts of every staged and processed table of one run.
+
+    One pass per source: tickets give the staged, processed and daily counts
+    (one row per ticket, one daily row per sale date); lines give the staged,
+    processed and product counts (one product row per distinct pair of
+    stripped names, rounding line excluded).
+    """
+    tickets = enrich.enrich_transactions(validate.validate_transactions(exports.read_tickets(spark, folder)))
+    ticket_counts = tickets.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("fecha").alias("days"))
+    lines = enrich.line_counts(validate.validate_items(exports.read_lines(spark, folder)))
+    tallies = exports.read_tallies(spark, folder).agg(F.count(F.lit(1)).alias("n"))
+    expenses = exports.read_expenses(spark, folder).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        ticket_counts.selectExpr(
+            "stack(3, 'staging_transactions', n, 'transactions', n, 'daily', days) as (tabla, filas)"
+        )
+        .unionByName(
+            lines.selectExpr("stack(3, 'staging_items', staged, 'items', kept, 'products', pairs) as (tabla, filas)")
+        )
+        .unionByName(tallies.selectExpr("'staging_items_count' as tabla", "n as filas"))
+        .unionByName(expenses.selectExpr("'staging_cashflow' as tabla", "n as filas"))
+    )
 
 
 # Reports ------------------------------------------------------------------
