@@ -126,3 +126,18 @@ def test_command_line_report(spark, sf001, tmp_folder, capsys):
     assert "franja_horaria" in capsys.readouterr().out
     main(["report", "revenue_by_daypart", "--exports", sf001, "--output", f"{tmp_folder}/daypart"])
     assert spark.read.parquet(f"{tmp_folder}/daypart").count() == 5
+
+
+def test_reports_from_cells_equal_reports_from_rows(spark, sf001):
+    from tests.conftest import rows_equal
+    from tillpark.plans import export_queries as q
+    from tillpark.session import fresh_folder
+
+    root = fresh_folder(spark, "layers")
+    q.transform_job(spark, sf001, root)
+    jobs.answer_reports(spark, root)
+    for name in ("revenue_by_month", "revenue_by_payment", "top_products", "revenue_by_menu_class",
+                 "revenue_by_daypart", "revenue_by_weekday", "weekend_vs_weekday", "top_sections", "headline_kpis"):
+        saved = [tuple(r) for r in spark.read.parquet(Layers(root).report(name)).collect()]
+        direct = [tuple(r) for r in getattr(q, name)(spark, sf001).collect()]
+        rows_equal(saved, direct)

@@ -1,13 +1,20 @@
 """The revenue reports over the processed tables.
 
-Every report is one grouped aggregate (partial aggregation before the shuffle,
-so a hot key is collapsed map-side) followed by work on the few grouped rows.
-Shares use exact integer rounding, and every sort ends with the group keys so
-ties have one answer.
+Ticket reports are roll-ups of *ticket cells*: revenue and ticket count per
+combination of the report keys.  Item reports are roll-ups of *item cells*:
+revenue, lines and price sums per (product, section).  A report accepts either
+the processed rows (it builds the cells it needs, one grouped aggregate with
+partial aggregation before the shuffle, so a hot key is collapsed map-side) or
+cells built once by :func:`ticket_cells` / :func:`item_cells`, which lets a job
+answer every report from one pass over the data.  Sums of cells are exact (money
+is decimal).  Shares use exact integer rounding, and every sort ends with the
+group keys so ties have one answer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,12 +23,42 @@ from tillpark.functions import MONEY_SUM, weekend_label, with_rounded_ratio
 TOP_PRODUCTS = 10
 TOP_SECTIONS = 5
 
+# Keys of the ticket reports; their values come from fixed label sets, so the
+# cells over all of them are at most 12 x 7 x 5 x 7 x 2 rows.
+TICKET_KEYS = ("month_name", "month", "metodo_pago_clean", "franja_horaria", "day_of_week", "is_weekend")
+ITEM_KEYS = ("producto", "seccion")
+
+
+def ticket_cells(transactions: DataFrame, keys: Sequence[str] = TICKET_KEYS) -> DataFrame:
+    """Revenue and ticket count per combination of ``keys``."""
+    return transactions.groupBy(*keys).agg(
+        F.sum("total").alias("cell_revenue"), F.count(F.lit(1)).alias("cell_tickets")
+    )
+
+
+def item_cells(items: DataFrame) -> DataFrame:
+    """Revenue, lines and price sum and count per (product, section); NULL names are groups too."""
+    return items.groupBy(*ITEM_KEYS).agg(
+        F.sum("revenue").alias("cell_revenue"),
+        F.count(F.lit(1)).alias("cell_lines"),
+        F.sum("precio").alias("cell_price"),
+        F.count("precio").alias("cell_priced"),
+    )
+
+
+def _tickets(df: DataFrame, *keys: str) -> DataFrame:
+    return df if "cell_tickets" in df.columns else ticket_cells(df, keys)
+
+
+def _items(df: DataFrame) -> DataFrame:
+    return df if "cell_lines" in df.columns else item_cells(df)
+
 
 def _ticket_measures(revenue_name: str) -> list[Column]:
     return [
-        F.sum("total").cast(MONEY_SUM).alias(revenue_name),
-        F.count(F.lit(1)).alias("transacciones"),
-        (F.sum("total").cast("double") / F.count(F.lit(1))).alias("ticket_promedio"),
+        F.sum("cell_revenue").cast(MONEY_SUM).alias(revenue_name),
+        F.sum("cell_tickets").alias("transacciones"),
+        (F.sum("cell_revenue").cast("double") / F.sum("cell_tickets")).alias("ticket_promedio"),
     ]
 
 
@@ -44,7 +81,8 @@ def with_share_of_labels(df: DataFrame, name: str, value: str, *, scale: int = 0
 def revenue_by_month(transactions: DataFrame) -> DataFrame:
     """Revenue, tickets and mean ticket per calendar month (years merged)."""
     return (
-        transactions.groupBy("month_name", "month")
+        _tickets(transactions, "month_name", "month")
+        .groupBy("month_name", "month")
         .agg(*_ticket_measures("ingresos_totales"))
         .orderBy(F.col("month").asc_nulls_last(), F.col("month_name").asc_nulls_last())
     )
@@ -52,9 +90,13 @@ def revenue_by_month(transactions: DataFrame) -> DataFrame:
 
 def revenue_by_payment(transactions: DataFrame) -> DataFrame:
     """Revenue and share of tickets per simplified payment method."""
-    grouped = transactions.groupBy("metodo_pago_clean").agg(
-        F.sum("total").cast(MONEY_SUM).alias("ingresos"),
-        F.count(F.lit(1)).alias("transacciones"),
+    grouped = (
+        _tickets(transactions, "metodo_pago_clean")
+        .groupBy("metodo_pago_clean")
+        .agg(
+            F.sum("cell_revenue").cast(MONEY_SUM).alias("ingresos"),
+            F.sum("cell_tickets").alias("transacciones"),
+        )
     )
     return with_share_of_labels(grouped, "pct_transacciones", "transacciones").orderBy(
         F.col("ingresos").desc(), F.col("metodo_pago_clean").asc_nulls_last()
@@ -63,7 +105,8 @@ def revenue_by_payment(transactions: DataFrame) -> DataFrame:
 
 def revenue_by_daypart(transactions: DataFrame) -> DataFrame:
     return (
-        transactions.groupBy("franja_horaria")
+        _tickets(transactions, "franja_horaria")
+        .groupBy("franja_horaria")
         .agg(*_ticket_measures("ingresos"))
         .orderBy(F.col("ingresos").desc(), F.col("franja_horaria").asc_nulls_last())
     )
@@ -71,7 +114,8 @@ def revenue_by_daypart(transactions: DataFrame) -> DataFrame:
 
 def revenue_by_weekday(transactions: DataFrame) -> DataFrame:
     return (
-        transactions.groupBy("day_of_week")
+        _tickets(transactions, "day_of_week")
+        .groupBy("day_of_week")
         .agg(*_ticket_measures("ingresos"))
         .orderBy(F.col("ingresos").desc(), F.col("day_of_week").asc_nulls_last())
     )
@@ -80,7 +124,8 @@ def revenue_by_weekday(transactions: DataFrame) -> DataFrame:
 def weekend_vs_weekday(transactions: DataFrame) -> DataFrame:
     """Grouped on the weekend flag, then labelled."""
     return (
-        transactions.groupBy("is_weekend")
+        _tickets(transactions, "is_weekend")
+        .groupBy("is_weekend")
         .agg(*_ticket_measures("ingresos_totales"))
         .select(weekend_label(F.col("is_weekend")).alias("periodo"), "ingresos_totales", "transacciones", "ticket_promedio")
     )
@@ -88,13 +133,18 @@ def weekend_vs_weekday(transactions: DataFrame) -> DataFrame:
 
 def daypart_weekday_revenue(transactions: DataFrame) -> DataFrame:
     """Revenue, tickets and mean ticket per (weekday, daypart), for shift planning."""
-    return transactions.groupBy("day_of_week", "franja_horaria").agg(*_ticket_measures("ingresos"))
+    return (
+        _tickets(transactions, "day_of_week", "franja_horaria")
+        .groupBy("day_of_week", "franja_horaria")
+        .agg(*_ticket_measures("ingresos"))
+    )
 
 
 def revenue_by_sale_type(transactions: DataFrame) -> DataFrame:
     """Revenue, tickets and mean ticket per sale type (dine-in, take-away, delivery ...)."""
     return (
-        transactions.groupBy("tipo_venta")
+        _tickets(transactions, "tipo_venta")
+        .groupBy("tipo_venta")
         .agg(*_ticket_measures("ingresos"))
         .orderBy(F.col("ingresos").desc(), F.col("tipo_venta").asc_nulls_last())
     )
@@ -103,7 +153,8 @@ def revenue_by_sale_type(transactions: DataFrame) -> DataFrame:
 def revenue_by_hour(transactions: DataFrame) -> DataFrame:
     """Revenue, tickets and mean ticket per hour of the day (no hour is its own row)."""
     return (
-        transactions.groupBy("hora")
+        _tickets(transactions, "hora")
+        .groupBy("hora")
         .agg(*_ticket_measures("ingresos"))
         .orderBy(F.col("hora").asc_nulls_last())
     )
@@ -131,9 +182,13 @@ def payment_by_month(transactions: DataFrame) -> DataFrame:
     The month totals come from a window over the grouped rows (at most 12 x the
     number of payment classes), partitioned by month.
     """
-    grouped = transactions.groupBy("month", "metodo_pago_clean").agg(
-        F.sum("total").cast(MONEY_SUM).alias("ingresos"),
-        F.count(F.lit(1)).alias("transacciones"),
+    grouped = (
+        _tickets(transactions, "month", "metodo_pago_clean")
+        .groupBy("month", "metodo_pago_clean")
+        .agg(
+            F.sum("cell_revenue").cast(MONEY_SUM).alias("ingresos"),
+            F.sum("cell_tickets").alias("transacciones"),
+        )
     )
     with_month = grouped.withColumn("_month_rows", F.sum("transacciones").over(Window.partitionBy("month")))
     return with_percent(with_month, "pct_mes", F.col("transacciones"), F.col("_month_rows")).drop("_month_rows").orderBy(
@@ -149,11 +204,12 @@ def top_products(items: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     top-k followed by a merge of ``k`` rows per partition.
     """
     return (
-        items.groupBy("producto", "seccion")
+        _items(items)
+        .groupBy(*ITEM_KEYS)
         .agg(
-            F.sum("revenue").cast(MONEY_SUM).alias("ingresos_totales"),
-            F.count(F.lit(1)).alias("unidades_vendidas"),
-            (F.sum("precio").cast("double") / F.count("precio")).alias("precio_promedio"),
+            F.sum("cell_revenue").cast(MONEY_SUM).alias("ingresos_totales"),
+            F.sum("cell_lines").alias("unidades_vendidas"),
+            (F.sum("cell_price").cast("double") / F.sum("cell_priced")).alias("precio_promedio"),
         )
         .orderBy(
             F.col("ingresos_totales").desc(),
@@ -165,12 +221,17 @@ def top_products(items: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
 
 
 def top_sections(items: DataFrame, k: int = TOP_SECTIONS) -> DataFrame:
-    """The ``k`` sections with the most item revenue, with distinct products."""
+    """The ``k`` sections with the most item revenue, with distinct products.
+
+    Item cells are unique per (product, section), so counting the distinct
+    products of a section's cells counts its distinct products.
+    """
     return (
-        items.groupBy("seccion")
+        _items(items)
+        .groupBy("seccion")
         .agg(
-            F.sum("revenue").cast(MONEY_SUM).alias("ingresos_totales"),
-            F.count(F.lit(1)).alias("unidades_vendidas"),
+            F.sum("cell_revenue").cast(MONEY_SUM).alias("ingresos_totales"),
+            F.sum("cell_lines").alias("unidades_vendidas"),
             F.count_distinct("producto").alias("productos_unicos"),
         )
         .orderBy(F.col("ingresos_totales").desc(), F.col("seccion").asc_nulls_last())
@@ -200,7 +261,7 @@ def section_by_month(items: DataFrame) -> DataFrame:
 
 def _leading_payment(cells: DataFrame) -> DataFrame:
     by_method = cells.groupBy("metodo_pago_clean").agg(
-        F.sum("ingresos").alias("ingresos"), F.sum("transacciones").alias("transacciones")
+        F.sum("cell_revenue").alias("ingresos"), F.sum("cell_tickets").alias("transacciones")
     )
     return (
         with_share_of_labels(by_method, "pct_transacciones", "transacciones")
@@ -212,7 +273,7 @@ def _leading_payment(cells: DataFrame) -> DataFrame:
 def _leading_daypart(cells: DataFrame) -> DataFrame:
     return (
         cells.groupBy("franja_horaria")
-        .agg(F.sum("ingresos").alias("ingresos"))
+        .agg(F.sum("cell_revenue").alias("ingresos"))
         .orderBy(F.col("ingresos").desc(), F.col("franja_horaria").asc_nulls_last())
         .limit(1)
     )
@@ -221,19 +282,17 @@ def _leading_daypart(cells: DataFrame) -> DataFrame:
 def headline_kpis(transactions: DataFrame, items: DataFrame) -> DataFrame:
     """One row: revenue, tickets, mean ticket, leading payment method and daypart, top product.
 
-    Tickets are aggregated once per (payment method, daypart); the totals and both
-    rankings are taken from those few rows.  Each leader is a one-row scalar
-    subquery, ranked as in its report.
+    Tickets are rolled up once per (payment method, daypart) (or taken from
+    ticket cells); the totals and both rankings come from those few rows.  Each
+    leader is a one-row scalar subquery, ranked as in its report.
     """
-    cells = transactions.groupBy("metodo_pago_clean", "franja_horaria").agg(
-        F.sum("total").alias("ingresos"), F.count(F.lit(1)).alias("transacciones")
-    )
+    cells = _tickets(transactions, "metodo_pago_clean", "franja_horaria")
     payment = _leading_payment(cells)
     daypart = _leading_daypart(cells)
     product = top_products(items, 1)
     totals = cells.agg(
-        F.sum("ingresos").cast(MONEY_SUM).alias("ingresos_totales"),
-        F.coalesce(F.sum("transacciones"), F.lit(0)).cast("bigint").alias("transacciones"),
+        F.sum("cell_revenue").cast(MONEY_SUM).alias("ingresos_totales"),
+        F.coalesce(F.sum("cell_tickets"), F.lit(0)).cast("bigint").alias("transacciones"),
     )
     return totals.select(
         "ingresos_totales",

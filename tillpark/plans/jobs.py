@@ -127,22 +127,26 @@ def transform_job(spark: SparkSession, root: str) -> DataFrame:
 def answer_reports(spark: SparkSession, root: str) -> DataFrame:
     """Run the eight reports and the headline figures over the registered tables.
 
-    Each result is saved under ``reports/<name>``; returns the headline row.
+    The processed tickets and lines are each read once: their report cells (a
+    few thousand ticket rows, one row per product) are checkpointed and every
+    report is rolled up from them.  Each result is saved under
+    ``reports/<name>``; returns the headline row.
     """
     layers = Layers(root)
-    transactions = spark.table("transactions")
-    items = spark.table("items")
+    ensure_checkpoint_dir(spark)
+    tickets = reports.ticket_cells(spark.table("transactions")).checkpoint()
+    lines = reports.item_cells(spark.table("items")).checkpoint()
     products = spark.table("products")
     results = {
-        "revenue_by_month": reports.revenue_by_month(transactions),
-        "revenue_by_payment": reports.revenue_by_payment(transactions),
-        "top_products": reports.top_products(items),
+        "revenue_by_month": reports.revenue_by_month(tickets),
+        "revenue_by_payment": reports.revenue_by_payment(tickets),
+        "top_products": reports.top_products(lines),
         "revenue_by_menu_class": reports.revenue_by_menu_class(products),
-        "revenue_by_daypart": reports.revenue_by_daypart(transactions),
-        "revenue_by_weekday": reports.revenue_by_weekday(transactions),
-        "weekend_vs_weekday": reports.weekend_vs_weekday(transactions),
-        "top_sections": reports.top_sections(items),
-        "headline_kpis": reports.headline_kpis(transactions, items),
+        "revenue_by_daypart": reports.revenue_by_daypart(tickets),
+        "revenue_by_weekday": reports.revenue_by_weekday(tickets),
+        "weekend_vs_weekday": reports.weekend_vs_weekday(tickets),
+        "top_sections": reports.top_sections(lines),
+        "headline_kpis": reports.headline_kpis(tickets, lines),
     }
     for name, df in results.items():
         tables.write_parquet(df.coalesce(1), layers.report(name))
