@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -53,17 +54,24 @@ def _log(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
+_VERSION_FOLDER = re.compile(rf"/{VERSION_COLUMN}=(\d+)/")
+
+
 def _entries(spark: SparkSession, root: str) -> list:
     """Log rows of the current version: one per stored partition.
 
-    The log holds one small row per partition and version, so it is read whole.
+    The log is partitioned by version; the newest version is found from the
+    folder names alone, and only its rows are read.
     """
     log = _log(spark, root)
     if log is None:
         return []
-    rows = log.collect()
-    latest = max(r[VERSION_COLUMN] for r in rows)
-    return [r for r in rows if r[VERSION_COLUMN] == latest]
+    versions = [int(m.group(1)) for f in log.inputFiles() if (m := _VERSION_FOLDER.search(f))]
+    if not versions:
+        return []
+    latest = max(versions)
+    rows = spark.read.parquet(f"{_log_path(root)}/{VERSION_COLUMN}={latest}").collect()
+    return [{VERSION_COLUMN: latest, **r.asDict()} for r in rows]
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
@@ -119,5 +127,6 @@ def write_version(df: DataFrame, root: str, part: Column, touched=None) -> int:
     ]
     if not rows:
         rows = [(version, None, None, schema)]
-    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
+    log_rows = spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
+    log_rows.write.mode("append").partitionBy(VERSION_COLUMN).parquet(_log_path(root))
     return version
