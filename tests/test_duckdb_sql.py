@@ -25,6 +25,8 @@ CASES = [
     (q.basket_size, reports_sql.BASKET_SIZE_SQL, True),
     (q.refunds_by_month, reports_sql.REFUNDS_BY_MONTH_SQL, True),
     (q.section_by_month, reports_sql.SECTION_BY_MONTH_SQL, False),
+    (q.top_products_by_month, reports_sql.TOP_PRODUCTS_BY_MONTH_SQL, True),
+    (q.discount_summary, reports_sql.DISCOUNT_SUMMARY_SQL, False),
     (q.reconcile_item_counts, reports_sql.RECONCILE_ITEM_COUNTS_SQL, False),
     (q.ticket_line_reconciliation, reports_sql.TICKET_LINE_RECONCILIATION_SQL, False),
     (q.menu_class_by_section, summaries_sql.MENU_CLASS_BY_SECTION_SQL, False),

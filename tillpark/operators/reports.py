@@ -22,6 +22,7 @@ from tillpark.functions import MONEY_SUM, weekend_label, with_rounded_ratio
 
 TOP_PRODUCTS = 10
 TOP_SECTIONS = 5
+TOP_PER_MONTH = 5
 
 # Keys of the ticket reports; their values come from fixed label sets, so the
 # cells over all of them are at most 12 x 7 x 5 x 7 x 2 rows.
@@ -239,6 +240,42 @@ def top_sections(items: DataFrame, k: int = TOP_SECTIONS) -> DataFrame:
     )
 
 
+def top_products_by_month(items: DataFrame, k: int = TOP_PER_MONTH) -> DataFrame:
+    """The ``k`` (product, section) pairs with the most item revenue in each month.
+
+    Lines are first rolled up per (month, product, section); the ranking window
+    then runs per month over those rows (one per product sold that month), with
+    ties going to the lower names, missing names last.  Undated lines form a
+    month of their own (NULL).
+    """
+    per_month = items.groupBy("month", *ITEM_KEYS).agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("ingresos"), F.count(F.lit(1)).alias("lineas")
+    )
+    rank = Window.partitionBy("month").orderBy(
+        F.col("ingresos").desc(), F.col("producto").asc_nulls_last(), F.col("seccion").asc_nulls_last()
+    )
+    return (
+        per_month.withColumn("puesto", F.row_number().over(rank))
+        .where(F.col("puesto") <= k)
+        .select("month", "puesto", "producto", "seccion", "ingresos", "lineas")
+        .orderBy(F.col("month").asc_nulls_last(), "puesto")
+    )
+
+
+def discount_summary(items: DataFrame) -> DataFrame:
+    """Discounted lines, discount amount, gross amount and discount share per (month, section).
+
+    ``pct_descuento`` is the discount as a share of gross (price) amount, rounded
+    to 2 places; NULL when the gross amount is 0.
+    """
+    grouped = items.groupBy("month", "seccion").agg(
+        F.count_if(F.col("descuento") > 0).alias("lineas_con_descuento"),
+        F.sum("descuento").cast(MONEY_SUM).alias("descuentos"),
+        F.sum("precio").cast(MONEY_SUM).alias("bruto"),
+    )
+    return with_percent(grouped, "pct_descuento", F.col("descuentos"), F.col("bruto"), scale=2)
+
+
 def revenue_by_menu_class(products: DataFrame) -> DataFrame:
     """Products, revenue and revenue share per menu class."""
     grouped = products.groupBy("clasificacion_menu").agg(

@@ -164,3 +164,24 @@ REVENUE_BY_SALE_TYPE_SQL = TICKET_SIDE + f"""
 SELECT tipo_venta, {_TICKET_MEASURES.format(revenue='ingresos')}
 FROM transactions GROUP BY tipo_venta ORDER BY ingresos DESC, tipo_venta NULLS LAST
 """
+
+TOP_PRODUCTS_BY_MONTH_SQL = LINE_SIDE + """
+SELECT month, puesto, producto, seccion, ingresos, lineas FROM (
+    SELECT *, row_number() OVER (PARTITION BY month
+                                 ORDER BY ingresos DESC, producto ASC NULLS LAST, seccion ASC NULLS LAST) AS puesto
+    FROM (SELECT month, producto, seccion, CAST(sum(revenue) AS DECIMAL(28,2)) AS ingresos, count(*) AS lineas
+          FROM items GROUP BY month, producto, seccion)
+)
+WHERE puesto <= 5
+ORDER BY month NULLS LAST, puesto
+"""
+
+DISCOUNT_SUMMARY_SQL = LINE_SIDE + f"""
+SELECT month, seccion, lineas_con_descuento, descuentos, bruto,
+       {percent_of_money('descuentos', 'bruto')} AS pct_descuento
+FROM (
+    SELECT month, seccion, count(*) FILTER (WHERE descuento > 0) AS lineas_con_descuento,
+           CAST(sum(descuento) AS DECIMAL(28,2)) AS descuentos, CAST(sum(precio) AS DECIMAL(28,2)) AS bruto
+    FROM items GROUP BY month, seccion
+)
+"""

@@ -259,6 +259,14 @@ def top_sections(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_sections(items(spark, folder))
 
 
+def top_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_products_by_month(items(spark, folder))
+
+
+def discount_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.discount_summary(items(spark, folder))
+
+
 def section_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.section_by_month(items(spark, folder))
 
