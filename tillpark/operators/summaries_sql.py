@@ -67,11 +67,3 @@ UNION ALL SELECT 'items', (SELECT count(*) FROM items)
 UNION ALL SELECT 'products', (SELECT count(*) FROM products)
 UNION ALL SELECT 'daily', (SELECT count(DISTINCT fecha) FROM transactions)
 """
-
-EXTRACT_COUNTS_SQL = with_ctes(STAGED_TICKETS, STAGED_LINES) + """
-SELECT 'transactions' AS tabla, (SELECT count(*) FROM ticket_rows) AS filas_leidas,
-       (SELECT count(*) FROM staged_tickets) AS filas_escritas
-UNION ALL SELECT 'items', (SELECT count(*) FROM line_rows), (SELECT count(*) FROM staged_lines)
-UNION ALL SELECT 'items_count', (SELECT count(*) FROM item_tallies), (SELECT count(*) FROM item_tallies)
-UNION ALL SELECT 'cashflow', (SELECT count(*) FROM expense_rows), (SELECT count(*) FROM expense_rows)
-"""

@@ -9,30 +9,24 @@ STAGED_LINES_SQL = with_ctes(STAGED_LINES) + "SELECT * FROM staged_lines"
 _TOKENS = "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
 
 # The 26 ticket columns in sheet order.
-_TICKET_COLUMNS = (
+TICKET_COLUMNS = (
     "id fecha_ingreso fecha_completado duracion dia_semana semana operador cliente correo telefono tipo_venta "
     "mesa total subtotal metodo_pago repartidor direccion costo_reparto descuento propina metodo_propina "
     "comentario boleta total_boleta iva medio_venta"
 ).split()
 
 
-def _null_tokens(column: str) -> str:
+def null_tokens(column: str) -> str:
     return f"CASE WHEN {column} IN ({_TOKENS}) THEN NULL ELSE {column} END AS {column}"
 
 
 STAGED_TICKETS_TOKENS_NULLED_SQL = (
     with_ctes(STAGED_TICKETS)
     + "SELECT "
-    + ", ".join(c if c in ("id", "total") else _null_tokens(c) for c in _TICKET_COLUMNS)
+    + ", ".join(c if c in ("id", "total") else null_tokens(c) for c in TICKET_COLUMNS)
     + " FROM staged_tickets"
 )
 
-TICKET_SHEET_TEXT_SQL = (
-    "SELECT CAST(id AS VARCHAR) AS id, "
-    + ", ".join(_null_tokens(c) for c in _TICKET_COLUMNS[1:])
-    + " FROM ticket_rows"
-)
-
 REJECTED_TICKETS_SQL = f"""
 SELECT * REPLACE (CAST(id AS BIGINT) AS id),
     CASE WHEN {money('total')} IS NULL THEN 'total_unreadable' ELSE 'total_negative' END AS reason
@@ -79,12 +73,12 @@ TICKET_VERSIONS_SQL = (
     "SELECT id, versiones, concat_ws(', ', "
     + ", ".join(
         f"CASE WHEN min_{c} <> max_{c} OR (nulls_{c} > 0 AND max_{c} IS NOT NULL) THEN '{c}' END"
-        for c in _TICKET_COLUMNS[1:]
+        for c in TICKET_COLUMNS[1:]
     )
     + ") AS columnas_distintas FROM (SELECT CAST(id AS BIGINT) AS id, count(*) AS versiones, "
     + ", ".join(
         f"min({c}) AS min_{c}, max({c}) AS max_{c}, count(*) FILTER (WHERE {c} IS NULL) AS nulls_{c}"
-        for c in _TICKET_COLUMNS[1:]
+        for c in TICKET_COLUMNS[1:]
     )
     + " FROM (SELECT DISTINCT * FROM ticket_rows) GROUP BY id HAVING count(*) > 1)"
 )
