@@ -224,3 +224,13 @@ def test_ticket_versions_lists_changed_columns(spark):
                           (2, DAY, "1", None), (2, DAY, "1", None), (3, DAY, "1", None)])
     rows = [tuple(r) for r in validate.ticket_versions(raw).collect()]
     assert rows == [(1, 2, "fecha_ingreso, total, metodo_pago")]
+
+
+def test_menu_classes_equal_the_product_summary(spark, sf001):
+    from tillpark.plans import export_queries as q
+
+    full = {(r.producto, r.seccion): (r.cantidad, r.menu_mix_pct, r.clasificacion_menu)
+            for r in q.products(spark, sf001).collect()}
+    light = {(r.producto, r.seccion): (r.cantidad, r.menu_mix_pct, r.clasificacion_menu)
+             for r in q.menu_classes(spark, sf001).collect()}
+    assert full == light

@@ -159,12 +159,17 @@ def menu_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.menu_thresholds(items(spark, folder))
 
 
+def menu_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with their menu class (no distinct-ticket count), for class reports."""
+    return summaries.menu_classes(items(spark, folder))
+
+
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.class_counts(products(spark, folder))
+    return summaries.class_counts(menu_classes(spark, folder))
 
 
 def menu_class_by_section(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.menu_class_by_section(products(spark, folder))
+    return summaries.menu_class_by_section(menu_classes(spark, folder))
 
 
 def transform_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -272,7 +277,7 @@ def section_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_menu_class(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_menu_class(products(spark, folder))
+    return reports.revenue_by_menu_class(menu_classes(spark, folder))
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
