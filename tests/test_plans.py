@@ -54,3 +54,15 @@ def test_reconciliation_aggregates_before_joining(spark, sf001):
     plan = plan_text(df)
     join = plan.index("Join")
     assert "HashAggregate" in plan[join:]
+
+
+def test_distinct_tickets_are_spread_by_ticket_before_the_product_shuffle(spark, sf001):
+    import re
+
+    items = q.items(spark, sf001)
+    df = summaries.product_pairs(items)
+    df.collect()
+    plan = plan_text(df)
+    # First exchange keyed by (product, section, ticket): a hot product is split over many tasks.
+    assert re.search(r"hashpartitioning\(producto#\d+, seccion#\d+, id#\d+L?", plan)
+    assert re.search(r"hashpartitioning\(producto#\d+, seccion#\d+, \d+\)", plan)
