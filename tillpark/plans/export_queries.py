@@ -114,19 +114,24 @@ def ticket_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_exports(spark: SparkSession, folder: str, root: str) -> None:
-    """Stage Parquet exports (instead of workbooks) into the staging layer of ``root``."""
+    """Stage Parquet exports (instead of workbooks) into the staging layer of ``root``.
+
+    The ticket check runs first; the four staging tables are then written together.
+    """
     layers = Layers(root)
     staged = validate.validate_transactions(exports.read_tickets(spark, folder))
     validate.check_staged_tickets(staged)
-    staging_csv.write_staging_csv(staged, layers.staging("transactions"))
-    staging_csv.write_staging_csv(
-        validate.validate_items(exports.read_lines(spark, folder)), layers.staging("items")
-    )
-    staging_csv.write_staging_csv(
-        cashflow.stage_item_counts(exports.read_tallies(spark, folder)), layers.staging("items_count")
-    )
-    staging_csv.write_staging_csv(
-        cashflow.stage_cashflow(exports.read_expenses(spark, folder)), layers.staging("cashflow")
+    outputs = {
+        "transactions": staged,
+        "items": validate.validate_items(exports.read_lines(spark, folder)),
+        "items_count": cashflow.stage_item_counts(exports.read_tallies(spark, folder)),
+        "cashflow": cashflow.stage_cashflow(exports.read_expenses(spark, folder)),
+    }
+    jobs.run_together(
+        [
+            (lambda name=name, df=df: staging_csv.write_staging_csv(df, layers.staging(name)))
+            for name, df in outputs.items()
+        ]
     )
 
 

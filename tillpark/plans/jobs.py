@@ -9,6 +9,9 @@ actions before the first table is replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,16 @@ from tillpark.session import ensure_checkpoint_dir
 from tillpark.sources import staging_csv, tables, workbook
 
 
+def run_together(tasks: list[Callable[[], None]], workers: int = 4) -> None:
+    """Run independent write jobs at the same time; Spark schedules jobs from several threads.
+
+    Every task finishes (or fails) before this returns; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def _count_rows(observation: Observation) -> int:
     return int(observation.get["n"])
 
@@ -113,14 +126,20 @@ def transform_job(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(root)
     staged_tickets, staged_lines = read_staged(spark, root)
     processed = build_processed(staged_tickets, staged_lines)
-    for name, df in processed.items():
-        tables.write_parquet(df, layers.processed(name))
-        written = spark.read.parquet(layers.processed(name))
-        if name == "products":
-            written = written.orderBy(F.col("ingresos_totales").desc(), "producto", "seccion")
-        elif name == "daily":
-            written = written.orderBy("fecha")
-        staging_csv.write_staging_csv(written, layers.export(name))
+
+    def publish(name: str, df: DataFrame) -> Callable[[], None]:
+        def task() -> None:
+            tables.write_parquet(df, layers.processed(name))
+            written = spark.read.parquet(layers.processed(name))
+            if name == "products":
+                written = written.orderBy(F.col("ingresos_totales").desc(), "producto", "seccion")
+            elif name == "daily":
+                written = written.orderBy("fecha")
+            staging_csv.write_staging_csv(written, layers.export(name))
+
+        return task
+
+    run_together([publish(name, df) for name, df in processed.items()])
     return tables.register_tables(spark, layers.processed_paths())
 
 
@@ -148,8 +167,12 @@ def answer_reports(spark: SparkSession, root: str) -> DataFrame:
         "top_sections": reports.top_sections(lines),
         "headline_kpis": reports.headline_kpis(tickets, lines),
     }
-    for name, df in results.items():
-        tables.write_parquet(df.coalesce(1), layers.report(name))
+    run_together(
+        [
+            (lambda name=name, df=df: tables.write_parquet(df.coalesce(1), layers.report(name)))
+            for name, df in results.items()
+        ]
+    )
     return spark.read.parquet(layers.report("headline_kpis"))
 
 
