@@ -33,14 +33,15 @@ from tillpark.session import ensure_checkpoint_dir
 from tillpark.sources import staging_csv, tables, workbook
 
 
-def run_together(tasks: list[Callable[[], None]], workers: int = 4) -> None:
-    """Run independent write jobs at the same time; Spark schedules jobs from several threads.
+def run_together(tasks: list[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent jobs at the same time; Spark schedules jobs from several threads.
 
-    Every task finishes (or fails) before this returns; the first failure is raised.
+    Every task finishes (or fails) before this returns; the first failure is
+    raised, otherwise the tasks' results are returned in order.
     """
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        for future in [pool.submit(task) for task in tasks]:
-            future.result()
+        futures = [pool.submit(task) for task in tasks]
+        return [future.result() for future in futures]
 
 
 def _count_rows(observation: Observation) -> int:
@@ -70,23 +71,26 @@ def extract_job(spark: SparkSession, sales_workbooks: str, cashflow_workbooks: s
     validate.check_staged_tickets(staged_tickets)
     tickets_read = raw_tickets.count()
 
-    workbook.land_raw_files(spark, sales_workbooks, layers.raw + "/sales")
-    workbook.land_raw_files(spark, cashflow_workbooks, layers.raw + "/cashflow")
-
-    counts = []
-    tickets_written = _write_observed(staged_tickets, layers.staging("transactions"))
-    counts.append(("transactions", tickets_read, tickets_written))
+    def stage_sheet(name, location, sheet, columns, stage) -> tuple[str, int, int]:
+        read = Observation()
+        raw = workbook.read_sheet(spark, location, sheet, columns).observe(read, F.count(F.lit(1)).alias("n"))
+        written = _write_observed(stage(raw), layers.staging(name))
+        return name, _count_rows(read), written
 
     sheets = (
         ("items", sales_workbooks, LINE_SHEET, LINE_COLUMNS, validate.validate_items),
         ("items_count", sales_workbooks, TALLY_SHEET, TALLY_COLUMNS, cashflow.stage_item_counts),
         ("cashflow", cashflow_workbooks, EXPENSE_SHEET, EXPENSE_COLUMNS, cashflow.stage_cashflow),
     )
-    for name, location, sheet, columns, stage in sheets:
-        read = Observation()
-        raw = workbook.read_sheet(spark, location, sheet, columns).observe(read, F.count(F.lit(1)).alias("n"))
-        written = _write_observed(stage(raw), layers.staging(name))
-        counts.append((name, _count_rows(read), written))
+    results = run_together(
+        [
+            lambda: workbook.land_raw_files(spark, sales_workbooks, layers.raw + "/sales"),
+            lambda: workbook.land_raw_files(spark, cashflow_workbooks, layers.raw + "/cashflow"),
+            lambda: ("transactions", tickets_read, _write_observed(staged_tickets, layers.staging("transactions"))),
+            *[(lambda args=args: stage_sheet(*args)) for args in sheets],
+        ]
+    )
+    counts = results[2:]
     return spark.createDataFrame(counts, "tabla string, filas_leidas bigint, filas_escritas bigint")
 
 
