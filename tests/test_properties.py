@@ -77,3 +77,32 @@ def test_arrival_lateness_matches_a_running_maximum(spark, sf001):
     dates = pd.to_datetime(rows.fecha_ingreso.str.extract(r"([0-9]{2}/[0-9]{2}/[0-9]{4})")[0], format="%d/%m/%Y").dropna()
     late = (dates.cummax().shift(1) - dates).dt.days.fillna(0).clip(lower=0).astype(int)
     assert got == late.value_counts().to_dict()
+
+
+def test_exact_rounding_matches_fraction_arithmetic(spark):
+    from fractions import Fraction
+
+    from tillpark.functions import with_rounded_ratio
+
+    def expected(num, den, places, half_even):
+        if den == 0:
+            return None
+        value = Fraction(num * 100, den) * 10**places
+        sign = -1 if value < 0 else 1
+        value = abs(value)
+        whole, rest = divmod(value.numerator, value.denominator)
+        twice = 2 * rest
+        if twice > value.denominator or (twice == value.denominator and (not half_even or whole % 2 == 1)):
+            whole += 1
+        return sign * whole / 10**places
+
+    rng = random.Random(11)
+    pairs = [(rng.randint(-5000, 5000), rng.choice([0, 1, 2, 3, 7, 8, 16, 32, 64, 125, 400, 1000, rng.randint(1, 99999)]))
+             for _ in range(2000)]
+    pairs += [(1, 8), (3, 8), (5, 8), (1, 16), (3, 16), (-1, 8), (1, 32), (1, 64), (3, 64)]
+    df = spark.createDataFrame(pairs, "a long, b long")
+    for places, half_even in ((2, False), (3, True)):
+        got = with_rounded_ratio(df, "r", F.col("a"), F.col("b"), multiplier=100, places=places, half_even=half_even)
+        for row in got.collect():
+            want = expected(row.a, row.b, places, half_even)
+            assert (row.r is None and want is None) or abs(row.r - want) < 1e-12, (row.a, row.b, places, row.r, want)
