@@ -9,7 +9,8 @@ The running maximum over export order is a distributed prefix scan: rows are
 cut into chunks of consecutive positions, each chunk's maximum is taken, a
 running maximum over the (few) chunk rows gives what came before each chunk,
 and a window within each chunk gives the rest.  No partition holds more than
-one chunk of rows.
+one chunk of rows, and the chunk table has one row per chunk: with chunks of a
+million positions both stay near a million rows up to 10**12 exported rows.
 """
 
 from __future__ import annotations
