@@ -141,3 +141,27 @@ def test_reports_from_cells_equal_reports_from_rows(spark, sf001):
         saved = [tuple(r) for r in spark.read.parquet(Layers(root).report(name)).collect()]
         direct = [tuple(r) for r in getattr(q, name)(spark, sf001).collect()]
         rows_equal(saved, direct)
+
+
+def test_refresh_restarted_equals_uninterrupted(spark, tmp_folder):
+    sales, cash = build(tmp_folder, [ticket(1, DAY, "100"), ticket(2, "mar 03/01/2024 19:10", "80"), ticket(2, DAY, "80")],
+                        [line(1, DAY, "Bollo", "Pan", "100"), line(2, DAY, "Té", "Bebidas", "40")])
+    stopped, clean = f"{tmp_folder}/stopped", f"{tmp_folder}/clean"
+    jobs.extract_job(spark, sales, cash, stopped)  # a first run that stopped after extracting
+    restarted = [tuple(r) for r in jobs.refresh_all_layers(spark, sales, cash, stopped).collect()]
+    uninterrupted = [tuple(r) for r in jobs.refresh_all_layers(spark, sales, cash, clean).collect()]
+    assert restarted == uninterrupted
+    for layer in ("processed/transactions", "processed/items", "processed/products", "processed/daily",
+                  "reports/revenue_by_month", "reports/top_products", "staging/transactions"):
+        assert _layer_rows(spark, f"{stopped}/{layer}") == _layer_rows(spark, f"{clean}/{layer}"), layer
+
+
+def _layer_rows(spark, folder):
+    if "/staging/" in folder:
+        lines = []
+        for name in os.listdir(folder):
+            if name.endswith(".csv"):
+                with open(os.path.join(folder, name)) as f:
+                    lines += f.read().splitlines()
+        return sorted(lines)
+    return sorted(map(str, spark.read.parquet(folder).collect()))
