@@ -106,3 +106,21 @@ def test_exact_rounding_matches_fraction_arithmetic(spark):
         for row in got.collect():
             want = expected(row.a, row.b, places, half_even)
             assert (row.r is None and want is None) or abs(row.r - want) < 1e-12, (row.a, row.b, places, row.r, want)
+
+
+def test_outer_space_stripping_matches_python_strip(spark):
+    from tillpark.functions import strip_outer_space
+
+    rng = random.Random(5)
+    # Unicode white space and the information separators, then look-alikes that are not white space.
+    spaces = [" ", "\t", "\n", "\r", "\x0b", "\x0c", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0",
+              "\u1680", "\u2000", "\u2005", "\u200a", "\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+    not_spaces = ["\u200b", "\ufeff", "\u180e", "x", "\u00e9", "a  b"]
+    samples = []
+    for _ in range(2000):
+        middle = "".join(rng.choice(not_spaces + spaces) for _ in range(rng.randint(0, 4)))
+        edge = lambda: "".join(rng.choice(spaces + not_spaces[:2]) for _ in range(rng.randint(0, 3)))
+        samples.append(edge() + middle + edge())
+    df = spark.createDataFrame([(s,) for s in samples], "s string").select("s", strip_outer_space(F.col("s")).alias("t"))
+    for row in df.collect():
+        assert row.t == row.s.strip(), repr(row.s)
