@@ -14,7 +14,10 @@ from tillpark.operators import summaries
 from tillpark.plans import export_queries as q
 
 _PLAIN = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
-_OUTER = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0                　"
+_OUTER = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def python_money(text: str | None) -> Decimal | None:
