@@ -38,7 +38,7 @@ def test_money_reads_plain_numbers_only(spark):
         "7.500": Decimal("7.50"),
         "12.5": Decimal("12.50"),
         " 7500 ": Decimal("7500.00"),
-        " 7500\t": Decimal("7500.00"),
+        "\xa07500\t": Decimal("7500.00"),
         "+5": Decimal("5.00"),
         "-100": Decimal("-100.00"),
         "1234567890123456.789": Decimal("1234567890123456.79"),
@@ -122,7 +122,7 @@ def test_payment_labels_are_composed_unicode():
 
 
 def test_strip_removes_only_outer_white_space(spark):
-    values = ["\tPan  de masa madre ", " Ley Redondeo ", "\x1cx\x1f", "　a b ", "Café latte"]
+    values = ["\tPan  de masa madre\xa0", " Ley Redondeo ", "\x1cx\x1f", "\u3000a b\u2003", "Café latte"]
     df = one_column(spark, values).select(strip_outer_space(F.col("v")).alias("s"))
     assert [r.s for r in df.collect()] == ["Pan  de masa madre", "Ley Redondeo", "x", "a b", "Café latte"]
 

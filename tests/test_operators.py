@@ -69,10 +69,10 @@ def test_validate_items_and_enrich_items(spark):
         (1, DAY, "Ley Redondeo", None, "2", None),
         (1, DAY, None, "S", "10", None),
         (1, DAY, "Pan", "S", "sin dato", None),
-        (2, "1/4/2024 10:00", "\tCafé latte ", "Café ", "1200", "2040"),
+        (2, "1/4/2024 10:00", "\tCafé latte\xa0", "Café ", "1200", "2040"),
     ])
     staged = validate.validate_items(raw)
-    assert sorted(r.producto for r in staged.collect()) == sorted([" Ley Redondeo ", "Pan", "\tCafé latte "])
+    assert sorted(r.producto for r in staged.collect()) == sorted([" Ley Redondeo ", "Pan", "\tCafé latte\xa0"])
     enriched = {r.producto: r for r in enrich.enrich_items(staged).collect()}
     assert set(enriched) == {"Pan", "Café latte"}
     assert enriched["Pan"].precio == Decimal("-50.00") and enriched["Pan"].seccion is None
