@@ -23,10 +23,19 @@ STREAMS = ("stream_ticket_ingest", "stream_item_ingest", "stream_daily_revenue",
 
 
 def _reports() -> list[str]:
+    """Functions of export_queries that need only a session and a folder of exports."""
+
+    def takes_folder_only(fn) -> bool:
+        required = [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
+        return len(required) == 2
+
     return sorted(
         name
         for name, fn in vars(export_queries).items()
-        if inspect.isfunction(fn) and fn.__module__ == export_queries.__name__ and not name.startswith("_")
+        if inspect.isfunction(fn)
+        and fn.__module__ == export_queries.__name__
+        and not name.startswith("_")
+        and takes_folder_only(fn)
     )
 
 
