@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpark.session import fresh_folder
@@ -22,9 +22,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def same_row(left: DataFrame, right: DataFrame) -> Column:
-    """Join condition between two frames that carry doc_id and row_key."""
-    return (left["row_key"] == right["row_key"]) & left["doc_id"].eqNullSafe(right["doc_id"])
+def join_rows(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to each document what was found for it; both sides carry doc_id and row_key, docs keeps its own."""
+    found = found.withColumnsRenamed({"doc_id": "_found_id", "row_key": "_found_key"})
+    same = (F.col("row_key") == F.col("_found_key")) & F.col("doc_id").eqNullSafe(F.col("_found_id"))
+    return docs.join(found, same, how).drop("_found_id", "_found_key")
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpark.llm.frames import keyed_texts, read_table, same_row, stored
+from tillpark.llm.frames import join_rows, keyed_texts, read_table, stored
 from tillpark.llm.words import Words, chain, hash_words, mix, range_hashes, text_bytes, text_groups
 
 WIDTH = 35
@@ -172,7 +172,7 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         .groupBy("doc_id", "row_key")
         .agg(F.collect_list(F.struct("begin", "windows", "copies")).alias("spans"))
     )
-    borders = docs.join(spans, same_row(docs, spans)).select(docs["doc_id"], docs["row_key"], "text", "spans")
+    borders = join_rows(docs, spans).select("doc_id", "row_key", "text", "spans")
     borders = stored(
         borders.mapInArrow(
             lambda rows: _window_rows(rows, width),
@@ -224,7 +224,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     docs = keyed_texts(docs)
     found = repeated_windows(docs, width)
     spans = found.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("begin", "windows")).alias("spans"))
-    marked = docs.join(spans, same_row(docs, spans), "left").select(docs["doc_id"], "text", "spans")
+    marked = join_rows(docs, spans, "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(
         lambda rows: _kept_rows(rows, width), "doc_id long, n_words long, n_removed long, kept_text string"
     )
