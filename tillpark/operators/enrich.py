@@ -2,12 +2,12 @@
 
 Both functions are narrow transformations (projections and one filter), so they
 run inside a single whole-stage-codegen span with no shuffle.  Date and hour
-errors are raised by the expressions themselves, when the rows are computed.
+errors are raised by the expressions themselves; a filter makes sure that they are computed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpark.functions import (
@@ -27,6 +27,15 @@ from tillpark.operators.validate import ROUNDING_PRODUCT
 from tillpark.schemas import ITEMS, TRANSACTIONS
 
 
+def _dates_read() -> Column:
+    """True for every row, once its date and hour are computed.
+
+    As a filter it makes an impossible date or hour stop every job, also one whose
+    result uses neither column.
+    """
+    return F.coalesce(F.dayofmonth("fecha"), F.lit(0)) + F.coalesce("hora", F.lit(0)) >= 0
+
+
 def enrich_transactions(staged: DataFrame) -> DataFrame:
     """Processed tickets: date, hour, calendar fields, daypart, payment class.
 
@@ -57,7 +66,7 @@ def enrich_transactions(staged: DataFrame) -> DataFrame:
             "id": F.col("id").cast("bigint"),
         }
     )
-    return df.select(*TRANSACTIONS.fieldNames())
+    return df.where(_dates_read()).select(*TRANSACTIONS.fieldNames())
 
 
 def enrich_items(staged: DataFrame, rounding_product: str = ROUNDING_PRODUCT) -> DataFrame:
@@ -87,7 +96,7 @@ def enrich_items(staged: DataFrame, rounding_product: str = ROUNDING_PRODUCT) ->
         }
     )
     df = df.withColumn("revenue", (F.col("precio") - F.col("descuento")).cast(MONEY))
-    df = df.where(~F.col("producto").eqNullSafe(F.lit(rounding_product)))
+    df = df.where(_dates_read() & ~F.col("producto").eqNullSafe(F.lit(rounding_product)))
     return df.select(*ITEMS.fieldNames())
 
 

@@ -1,30 +1,34 @@
 """Approximate distinct counts for reach reports at scale.
 
-HyperLogLog++ sketches are merged map-side, so each group ships a fixed-size
-sketch through the shuffle instead of its distinct ids.  A relative standard
-deviation of 1 % keeps every estimate well inside 5 % of the exact count.
+HyperLogLog sketches are merged map-side, so each group ships a small sketch
+through the shuffle instead of its distinct ids.  Small groups are counted
+exactly; with 2^14 registers larger ones stay within about 2.5 %.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RELATIVE_SD = 0.01
+REGISTERS_LOG2 = 14
 
 
-def approx_product_reach(items: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
+def _reach(name: str, registers_log2: int) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(name, registers_log2)), F.lit(0).cast("bigint"))
+
+
+def approx_product_reach(items: DataFrame, registers_log2: int = REGISTERS_LOG2) -> DataFrame:
     """Estimated distinct tickets per (product, section), both names present."""
     return (
         items.where(F.col("producto").isNotNull() & F.col("seccion").isNotNull())
         .groupBy("producto", "seccion")
-        .agg(F.approx_count_distinct("id", rsd).alias("tickets_aprox"))
+        .agg(_reach("id", registers_log2).alias("tickets_aprox"))
     )
 
 
-def approx_section_products(items: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
+def approx_section_products(items: DataFrame, registers_log2: int = REGISTERS_LOG2) -> DataFrame:
     """Estimated distinct products and tickets per section (missing section included)."""
     return items.groupBy("seccion").agg(
-        F.approx_count_distinct("producto", rsd).alias("productos_aprox"),
-        F.approx_count_distinct("id", rsd).alias("tickets_aprox"),
+        _reach("producto", registers_log2).alias("productos_aprox"),
+        _reach("id", registers_log2).alias("tickets_aprox"),
     )

@@ -97,53 +97,45 @@ def extract_job(spark: SparkSession, sales_workbooks: str, cashflow_workbooks: s
 def read_staged(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Staged tickets and lines, read back from their staging CSV."""
     layers = Layers(root)
-    tickets = staging_csv.read_staging_csv(spark, layers.staging("transactions"), STAGED_TICKETS, null_tokens=True)
-    lines = staging_csv.read_staging_csv(spark, layers.staging("items"), STAGED_LINES, null_tokens=True)
+    tickets = staging_csv.read_staging_csv(spark, layers.staging("transactions"), STAGED_TICKETS)
+    lines = staging_csv.read_staging_csv(spark, layers.staging("items"), STAGED_LINES)
     return tickets, lines
 
 
-def build_processed(staged_tickets: DataFrame, staged_lines: DataFrame) -> dict[str, DataFrame]:
-    """The four processed tables, with enrichment checked before any is written.
-
-    Enriched tickets and lines are checkpointed: that evaluates every date and
-    hour (failing on an impossible one) and cuts the lineage the summaries and
-    writes then share.
-    """
-    ensure_checkpoint_dir(staged_tickets.sparkSession)
-    transactions = enrich.enrich_transactions(staged_tickets).checkpoint()
-    items = enrich.enrich_items(staged_lines).checkpoint()
-    return {
-        "transactions": transactions,
-        "items": items,
-        "products": summaries.product_summary(items),
-        "daily": summaries.daily_summary(transactions),
-    }
-
-
 def transform_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged tickets and lines to the four processed tables.
 
-    Each table is written as unpartitioned Parquet in its own folder and
-    exported as header CSV; the four are then registered by name.  Returns one
-    row per table with its row count as seen through the registered name.
+    Every date and hour is read once before the first table is replaced, so an
+    impossible one leaves the old tables in place.  Each table is then written as
+    unpartitioned Parquet in its own folder (the summaries from the tables just
+    written), exported as header CSV and registered by name.  Returns one row per
+    table with its row count as seen through the registered name.
     """
     layers = Layers(root)
     staged_tickets, staged_lines = read_staged(spark, root)
-    processed = build_processed(staged_tickets, staged_lines)
+    detailed = {
+        "transactions": enrich.enrich_transactions(staged_tickets),
+        "items": enrich.enrich_items(staged_lines),
+    }
+    run_together([df.count for df in detailed.values()])
 
-    def publish(name: str, df: DataFrame) -> Callable[[], None]:
+    def publish(name: str, df: DataFrame, *order) -> Callable[[], None]:
         def task() -> None:
             tables.write_parquet(df, layers.processed(name))
             written = spark.read.parquet(layers.processed(name))
-            if name == "products":
-                written = written.orderBy(F.col("ingresos_totales").desc(), "producto", "seccion")
-            elif name == "daily":
-                written = written.orderBy("fecha")
-            staging_csv.write_staging_csv(written, layers.export(name))
+            staging_csv.write_staging_csv(written.orderBy(*order) if order else written, layers.export(name))
 
         return task
 
-    run_together([publish(name, df) for name, df in processed.items()])
+    run_together([publish(name, df) for name, df in detailed.items()])
+    ensure_checkpoint_dir(spark)
+    transactions, items = (spark.read.parquet(layers.processed(name)) for name in detailed)
+    run_together(
+        [
+            publish("products", summaries.product_summary(items), F.col("ingresos_totales").desc(), "producto", "seccion"),
+            publish("daily", summaries.daily_summary(transactions), "fecha"),
+        ]
+    )
     return tables.register_tables(spark, layers.processed_paths())
 
 

@@ -24,9 +24,13 @@ def export_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One export table; spread over the cluster when it arrives in too few splits."""
-    return spread(spark.read.parquet(export_path(folder, name)))
+def read_export(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """One export table.
+
+    A Parquet row group is read by one task; ``partitions`` deals the rows of an
+    export of few row groups to that many tasks.
+    """
+    return spread(spark.read.parquet(export_path(folder, name)), partitions)
 
 
 def read_tickets(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,10 @@
-"""Spreading inputs that arrive in too few splits.
-
-A Parquet file with one row group, or a multi-line CSV file, is read by a
-single task however large it is.  When a scan yields fewer partitions than the
-cluster runs in parallel, its rows are dealt round-robin over that many
-partitions before the per-row work, so validation and enrichment use every
-core.  Inputs that already have enough splits are returned unchanged, so a
-large table never pays for the extra exchange.
-"""
+"""Dealing the rows of an input that arrives in few splits to more tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt round-robin over ``partitions`` tasks, or as it is when none are named."""
+    return df.repartition(partitions) if partitions else df

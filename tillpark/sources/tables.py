@@ -42,7 +42,7 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/_versions"
 
 
-_LOG_SCHEMA = "version bigint, part string, path string, table_schema string"
+_LOG_SCHEMA = "part string, path string, table_schema string"
 PART_COLUMN = "_part"
 _NO_PART = "__HIVE_DEFAULT_PARTITION__"
 
@@ -101,8 +101,9 @@ def write_version(df: DataFrame, root: str, part: Column, touched=None) -> int:
     ``df`` holds the new rows of the ``touched`` partitions (all partitions when
     ``touched`` is None).  Partitions outside ``touched`` carry over from the
     current version by reference, so a merge rewrites only what it touched.
-    The new version becomes visible when its rows are appended to the version
-    log; an interrupted write is never seen and nothing is deleted.
+    The new version becomes visible when its folder in the version log is written;
+    an interrupted write is never seen and nothing is deleted.  When another merge
+    has committed the same version meanwhile, this one fails and leaves the table as it is.
     """
     spark = df.sparkSession
     previous = _entries(spark, root)
@@ -119,14 +120,14 @@ def write_version(df: DataFrame, root: str, part: Column, touched=None) -> int:
         directory = path.rsplit("/", 1)[0]
         written[unquote(directory.rsplit(f"{PART_COLUMN}=", 1)[1])] = directory
     rewritten = None if touched is None else {_NO_PART if p is None else p for p in touched}
-    rows = [(version, key, path, schema) for key, path in written.items()]
+    rows = [(key, path, schema) for key, path in written.items()]
     rows += [
-        (version, e["part"], e["path"], schema)
+        (e["part"], e["path"], schema)
         for e in previous
         if e["path"] and rewritten is not None and e["part"] not in rewritten and e["part"] not in written
     ]
     if not rows:
-        rows = [(version, None, None, schema)]
+        rows = [(None, None, schema)]
     log_rows = spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-    log_rows.write.mode("append").partitionBy(VERSION_COLUMN).parquet(_log_path(root))
+    log_rows.write.mode("errorifexists").parquet(f"{_log_path(root)}/{VERSION_COLUMN}={version}")
     return version

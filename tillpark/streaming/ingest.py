@@ -19,6 +19,9 @@ keeps its progress in a checkpoint so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,35 +38,44 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already names a provider.
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of a stream started here in RocksDB unless the session names a provider itself.
 
     The product stream remembers every (product, section, ticket) it has seen,
     which outgrows executor memory with the default in-memory store.  Spark
     records the provider in the checkpoint, so a restarted stream keeps the one
-    it started with.
+    it started with.  The session's own setting is as before once the stream has started.
     """
-    if spark.conf.get(STATE_STORE_CONF, None) in (None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    if STATE_STORE_CONF in spark.conf.getAll:
+        yield
+        return
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_CONF)
 
 
 def read_export_stream(
     spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """New export files under ``folder``; each export is one Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def _run(writer, every: str | None = None) -> None:
+def _run(spark: SparkSession, writer, every: str | None = None) -> None:
     """Start the query; by default process the files present now and stop.
 
     With ``every`` (e.g. ``"1 minute"``) the query keeps running, one micro-batch
     per interval, until it is stopped or fails.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    with disk_backed_state(spark):
+        query = writer.trigger(**trigger).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -87,7 +99,7 @@ def stream_ticket_ingest(
     checkpoint = checkpoint or f"{output}_checkpoint"
     stream = read_export_stream(spark, folder, TICKET_FILES, RAW_TICKETS, files_per_batch)
     enriched = enrich.enrich_transactions(validate.validate_transactions(stream))
-    _run(enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output), every)
+    _run(spark, enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output), every)
     return spark.read.parquet(output)
 
 
@@ -104,7 +116,7 @@ def stream_item_ingest(
     checkpoint = checkpoint or f"{output}_checkpoint"
     stream = read_export_stream(spark, folder, LINE_FILES, RAW_LINES, files_per_batch)
     enriched = enrich.enrich_items(validate.validate_items(stream))
-    _run(enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output), every)
+    _run(spark, enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output), every)
     return spark.read.parquet(output)
 
 
@@ -117,7 +129,6 @@ def stream_daily_revenue(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the daily table current from the ticket stream; late tickets count in their day."""
-    use_disk_backed_state(spark)
     output = output or fresh_folder(spark, "stream-daily")
     checkpoint = checkpoint or f"{output}_checkpoint"
     stream = read_export_stream(spark, folder, TICKET_FILES, RAW_TICKETS, files_per_batch)
@@ -133,7 +144,7 @@ def stream_daily_revenue(
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables.write_parquet(batch, output)
 
-    _run(daily.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish), every)
+    _run(spark, daily.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish), every)
     return spark.read.parquet(output).orderBy("fecha")
 
 
@@ -149,8 +160,11 @@ def _totals_slot(state: str, batch_id: int) -> str:
 def _previous_totals(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
     if batch_id == 0:
         return None
-    previous = spark.read.parquet(_totals_slot(state, batch_id - 1))
-    return previous.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+    stored = spark.read.parquet(_totals_slot(state, batch_id - 1))
+    previous = stored.where(F.col("batch_id") == batch_id - 1)
+    if previous.isEmpty() and not stored.isEmpty():
+        raise RuntimeError(f"the running totals under {state} are not those of batch {batch_id - 1}")
+    return previous.drop("batch_id")
 
 
 def stream_product_summary(
@@ -162,7 +176,6 @@ def stream_product_summary(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the products table and menu classes current from the line stream."""
-    use_disk_backed_state(spark)
     output = output or fresh_folder(spark, "stream-products")
     checkpoint = checkpoint or f"{output}_checkpoint"
     state = f"{output}_state"
@@ -206,5 +219,5 @@ def stream_product_summary(
         tables.write_parquet(classified, output)
 
     query = lines.unionByName(first_of_pair)
-    _run(query.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish), every)
+    _run(spark, query.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish), every)
     return spark.read.parquet(output).orderBy(F.col("ingresos_totales").desc(), "producto", "seccion")
