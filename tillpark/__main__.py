@@ -4,6 +4,7 @@
     python -m tillpark extract --sales DIR --cashflow DIR --root DIR
     python -m tillpark transform --root DIR
     python -m tillpark report revenue_by_month --exports DIR [--output DIR]
+    python -m tillpark saved-report revenue_by_month --root DIR
     python -m tillpark stream stream_daily_revenue --exports DIR --output DIR --checkpoint DIR [--every "1 minute"]
 
 Reports print their result unless ``--output`` is given, in which case it is written as Parquet.
@@ -16,7 +17,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tillpark.plans import export_queries, jobs
+from tillpark.plans import export_queries, jobs, saved_tables
 from tillpark.streaming import ingest
 
 STREAMS = ("stream_ticket_ingest", "stream_item_ingest", "stream_daily_revenue", "stream_product_summary")
@@ -52,6 +53,9 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("name", choices=_reports())
     report.add_argument("--exports", required=True, help="folder of Parquet exports")
     report.add_argument("--output", help="write the result here as Parquet instead of printing it")
+    saved = sub.add_parser("saved-report", help="a report over the processed tables under --root; reads no exports")
+    saved.add_argument("name", choices=sorted(saved_tables.SAVED_REPORTS))
+    saved.add_argument("--root", required=True)
     stream = sub.add_parser("stream")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--exports", required=True, help="landing folder of Parquet export files")
@@ -67,6 +71,9 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.refresh_all_layers(spark, args.sales, args.cashflow, args.root)
     elif args.command == "transform":
         result = jobs.transform_job(spark, args.root)
+    elif args.command == "saved-report":
+        saved_tables.open_tables(spark, args.root)
+        result = saved_tables.saved_report(spark, args.name)
     elif args.command == "report":
         result = getattr(export_queries, args.name)(spark, args.exports)
         if args.output:

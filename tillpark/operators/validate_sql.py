@@ -1,6 +1,7 @@
 """DuckDB SQL restating staging, profiling and the pass-through tables, for tests to compare against."""
 
 from tillpark.operators.sql_parts import STAGED_LINES, STAGED_TICKETS, money, with_ctes
+from tillpark.schemas import TICKET_COLUMNS
 
 STAGED_TICKETS_SQL = with_ctes(STAGED_TICKETS) + "SELECT * FROM staged_tickets"
 
@@ -8,13 +9,6 @@ STAGED_LINES_SQL = with_ctes(STAGED_LINES) + "SELECT * FROM staged_lines"
 
 _TOKENS = "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
 
-# The 26 ticket columns in sheet order.
-TICKET_COLUMNS = (
-    "id fecha_ingreso fecha_completado duracion dia_semana semana operador cliente correo telefono tipo_venta "
-    "mesa total subtotal metodo_pago repartidor direccion costo_reparto descuento propina metodo_propina "
-    "comentario boleta total_boleta iva medio_venta"
-).split()
-
 
 def null_tokens(column: str) -> str:
     return f"CASE WHEN {column} IN ({_TOKENS}) THEN NULL ELSE {column} END AS {column}"

@@ -9,11 +9,26 @@ table as read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpark.operators import arrival, cashflow, enrich, reach, reconcile, reports, summaries, validate
-from tillpark.plans import jobs
+from tillpark.operators import (
+    anonymise,
+    arrival,
+    cashflow,
+    customers,
+    enrich,
+    expenses,
+    forecast,
+    reach,
+    reconcile,
+    reports,
+    summaries,
+    validate,
+)
+from tillpark.plans import jobs, saved_tables
 from tillpark.plans.layers import Layers
 from tillpark.schemas import EXPENSES, STAGED_LINES, STAGED_TICKETS, TALLIES
 from tillpark.session import fresh_folder
@@ -307,3 +322,55 @@ def reconcile_item_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticket_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.ticket_line_reconciliation(transactions(spark, folder), items(spark, folder))
+
+
+def monthly_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue against dated expenses per month."""
+    return expenses.monthly_result(transactions(spark, folder), exports.read_export(spark, folder, exports.PAYMENTS))
+
+
+def expense_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    return expenses.expense_by_supplier(
+        exports.read_export(spark, folder, exports.PAYMENTS), exports.read_export(spark, folder, exports.SUPPLIERS)
+    )
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_retention(validate.validate_transactions(exports.read_tickets(spark, folder)))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.bought_together(items(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the forecast for the coming 28 days; return how one made 28 trading dates ago turned out."""
+    lines = items(spark, folder)
+    tables.write_parquet(forecast.next_days(lines), _out(spark, output, "forecast"))
+    return forecast.backtest(lines)
+
+
+def anonymise_exports(
+    spark: SparkSession, folder: str, secret: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write tickets and lines that can be shared and return the tickets.
+
+    Without a ``secret`` a new random one is used and forgotten, so no later run can match its codes.
+    """
+    secret = secret or secrets.token_hex(32)
+    path = _out(spark, output, "anonymous")
+    for name in (exports.TICKETS, exports.LINES):
+        export = exports.read_export(spark, folder, name)
+        tables.write_parquet(anonymise.anonymise(export, secret), exports.export_path(path, name))
+    return exports.read_tickets(spark, path)
+
+
+def report_saved_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Save the processed tables, then answer the eight reports from them in a session that knows only ``root``."""
+    root = _out(spark, root, "layers")
+    transform_job(spark, folder, root)
+    later = spark.newSession()
+    saved_tables.open_tables(later, root)
+    path = Layers(root).report("saved_tables")
+    tables.write_parquet(saved_tables.all_saved_reports(later), path)
+    return spark.read.parquet(path)

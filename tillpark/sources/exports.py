@@ -2,8 +2,9 @@
 
 A folder of exports holds ``ticket_rows``, ``line_rows``, ``item_tallies`` and
 ``expense_rows`` (``<name>.parquet``), one row per sheet row, columns in sheet
-order.  Readers select columns by name, so the Parquet scan reads only what a
-query uses.
+order.  Some reports also read ``expense_entries`` (dated payments) and
+``supplier_names``.  Readers select columns by name, so the Parquet scan reads
+only what a query uses.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ TICKETS = "ticket_rows"
 LINES = "line_rows"
 TALLIES = "item_tallies"
 EXPENSES = "expense_rows"
+PAYMENTS = "expense_entries"
+SUPPLIERS = "supplier_names"
 EXPORT_TABLES = (TICKETS, LINES, TALLIES, EXPENSES)
 
 
