@@ -78,8 +78,9 @@ def test_products_bought_together_against_counting_pairs(spark):
 
 
 def test_forecast_beats_repeating_the_last_same_weekday(spark, sf001):
-    rows = forecast.backtest(q.items(spark, sf001)).collect()
-    daily = {(r.producto, r.seccion, r.fecha): r.unidades for r in forecast.units_per_day(q.items(spark, sf001)).collect()}
+    units = forecast.units_per_day(q.items(spark, sf001))
+    rows = forecast.backtest(units).collect()
+    daily = {(r.producto, r.seccion, r.fecha): r.unidades for r in units.collect()}
     first = min(r.fecha for r in rows)
     past = sorted({d for _, _, d in daily if d < first}, reverse=True)
     latest = {w: next((d for d in past if d.weekday() == w), None) for w in range(7)}
@@ -93,8 +94,9 @@ def test_forecast_needs_days_before_the_window(spark):
     for days, rows in ((0, 0), (28, 0), (29, 28)):
         sold = [(start + datetime.timedelta(days=n), "pan", "s") for n in range(days)]
         items = spark.createDataFrame(sold, "fecha date, producto string, seccion string")
-        assert forecast.backtest(items).count() == rows
-        assert forecast.next_days(items).count() == (28 if days else 0)
+        daily = forecast.units_per_day(items)
+        assert forecast.backtest(daily).count() == rows
+        assert forecast.next_days(daily).count() == (28 if days else 0)
 
 
 def test_codes_are_keyed_and_other_columns_stay(spark, tmp_folder):

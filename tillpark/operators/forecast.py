@@ -7,14 +7,20 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpark.session import ensure_checkpoint_dir
+
 WEEKS = 10
 WINDOW_DAYS = 28
 
 
 def units_per_day(items: DataFrame) -> DataFrame:
-    """Lines per date, product and section; lines without any of the three are left out."""
+    """Lines per date, product and section; lines that lack one of the three are left out.
+
+    Checkpointed, since a forecast reads it several times: a row per product and day, however many lines.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
     known = items.where("fecha is not null and producto is not null and seccion is not null")
-    return known.groupBy("fecha", "producto", "seccion").agg(F.count(F.lit(1)).alias("unidades"))
+    return known.groupBy("fecha", "producto", "seccion").agg(F.count(F.lit(1)).alias("unidades")).checkpoint()
 
 
 def forecast(history: DataFrame, dates: list[datetime.date], weeks: int = WEEKS) -> DataFrame:
@@ -53,12 +59,11 @@ def forecast(history: DataFrame, dates: list[datetime.date], weeks: int = WEEKS)
     return products.join(sold, ["producto", "seccion"], "left").select("producto", "seccion", F.inline(F.array(*expected)))
 
 
-def backtest(items: DataFrame, window: int = WINDOW_DAYS) -> DataFrame:
+def backtest(daily: DataFrame, window: int = WINDOW_DAYS) -> DataFrame:
     """Units sold on the last ``window`` trading dates beside a forecast made before them.
 
     Empty when there are no earlier trading dates to learn from.
     """
-    daily = units_per_day(items)
     last = [r["fecha"] for r in daily.select("fecha").distinct().orderBy(F.desc("fecha")).limit(window + 1).collect()]
     dates = last[:window]
     if len(last) <= window:
@@ -69,9 +74,8 @@ def backtest(items: DataFrame, window: int = WINDOW_DAYS) -> DataFrame:
     )
 
 
-def next_days(items: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """The forecast for the ``days`` days after the last trading date, learned from all rows."""
-    daily = units_per_day(items)
+def next_days(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """The forecast for the ``days`` days after the last trading date, learned from all of ``daily``."""
     last = daily.agg(F.max("fecha")).first()[0]
     if last is None:
         return daily.select("producto", "seccion", "fecha", F.lit(0.0).alias("pronostico"))

@@ -345,9 +345,9 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the forecast for the coming 28 days; return how one made 28 trading dates ago turned out."""
-    lines = items(spark, folder)
-    tables.write_parquet(forecast.next_days(lines), _out(spark, output, "forecast"))
-    return forecast.backtest(lines)
+    daily = forecast.units_per_day(items(spark, folder))
+    tables.write_parquet(forecast.next_days(daily), _out(spark, output, "forecast"))
+    return forecast.backtest(daily)
 
 
 def anonymise_exports(
