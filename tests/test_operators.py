@@ -189,12 +189,16 @@ def test_duplicate_audit(spark):
     raw = tickets(spark, [(1, DAY, "5", None), (1, DAY, "5", None), (1, "03/01/2024 10:00", "6", None), (2, DAY, "1", None)])
     rows = [tuple(r) for r in validate.duplicate_ticket_audit(raw).collect()]
     assert rows == [(1, 3, 2, DAY, "03/01/2024 10:00")]
+    # An empty comment and a missing one are two versions.
+    raw = tickets(spark, [(4, DAY, "5", ""), (4, DAY, "5", None), (4, DAY, "5", None)])
+    assert [tuple(r) for r in validate.duplicate_ticket_audit(raw).collect()] == [(4, 3, 2, DAY, DAY)]
 
 
 def test_upsert_and_line_replacement(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
     later = spark.createDataFrame([(2, "c"), (2, "c"), (3, "d")], "id bigint, v string")
-    assert sorted(tuple(r) for r in merge.upsert_transactions(target, later).collect()) == [(1, "a"), (2, "c"), (3, "d")]
+    latest = merge.one_row_per_id(later)
+    assert sorted(tuple(r) for r in merge.upsert_transactions(target, latest).collect()) == [(1, "a"), (2, "c"), (3, "d")]
     assert sorted(tuple(r) for r in merge.replace_ticket_lines(target, later).collect()) == [
         (1, "a"), (2, "c"), (2, "c"), (3, "d"),
     ]

@@ -33,9 +33,12 @@ def one_row_per_id(transactions: DataFrame) -> DataFrame:
     )
 
 
-def upsert_transactions(target: DataFrame, later: DataFrame) -> DataFrame:
-    """Insert ids that are new and replace rows whose id the later export carries."""
-    latest = one_row_per_id(later)
+def upsert_transactions(target: DataFrame, latest: DataFrame) -> DataFrame:
+    """Insert ids that are new and replace rows whose id ``latest`` carries.
+
+    ``latest`` is the later export after ``one_row_per_id``; it is read twice, so
+    store it first.
+    """
     kept = target.join(latest.select("id"), "id", "left_anti")
     return kept.unionByName(latest)
 

@@ -131,11 +131,14 @@ def distinct_profile(staged_lines: DataFrame) -> DataFrame:
 def duplicate_ticket_audit(raw: DataFrame) -> DataFrame:
     """Ticket ids exported on more than one row, with copies and distinct versions.
 
-    Identical rows are collapsed first (grouping on all columns, nulls equal), so a
-    ticket exported many times reaches the per-id step as a handful of versions.
+    Identical rows are collapsed first, so a ticket exported many times reaches the
+    per-id step as a handful of versions.  A SHA-256 of all columns stands for the
+    row (nulls are left out of its JSON text, empty text is not), so that no whole
+    ticket is shuffled.
     """
     df = name_by_position(raw, TICKET_COLUMNS).withColumn("id", _as_id(F.col("id")))
-    versions = df.groupBy(*TICKET_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rows = df.select("id", "fecha_ingreso", F.sha2(F.to_json(F.struct(*TICKET_COLUMNS)), 256).alias("_row"))
+    versions = rows.groupBy("id", "fecha_ingreso", "_row").agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy("id")
         .agg(

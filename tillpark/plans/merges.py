@@ -59,7 +59,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def _upsert_tickets(spark: SparkSession, root: str, later: DataFrame) -> tuple[set, DataFrame]:
-    """Upsert ``later`` into the transactions table; return the touched months and dates."""
+    """Upsert ``later``, one row per id, into the transactions table; return the touched months and dates."""
     current = tables.read_current(spark, root)
     dates = _checkpointed(merge.touched_dates(current, later))
     touched = _months(dates)
@@ -70,7 +70,7 @@ def _upsert_tickets(spark: SparkSession, root: str, later: DataFrame) -> tuple[s
 
 def merge_ticket_export(spark: SparkSession, root: str, later_raw: DataFrame) -> DataFrame:
     """Upsert a later ticket export by id into the transactions table at ``root``."""
-    later = _checkpointed(processed_tickets(later_raw))
+    later = _checkpointed(merge.one_row_per_id(processed_tickets(later_raw)))
     _upsert_tickets(spark, root, later)
     return tables.read_current(spark, root)
 
@@ -89,7 +89,7 @@ def merge_tickets_and_daily(
     spark: SparkSession, transactions_root: str, daily_root: str, later_raw: DataFrame
 ) -> DataFrame:
     """Upsert a later ticket export, then rewrite only the daily rows it touched."""
-    later = _checkpointed(processed_tickets(later_raw))
+    later = _checkpointed(merge.one_row_per_id(processed_tickets(later_raw)))
     touched, dates = _upsert_tickets(spark, transactions_root, later)
     merged = tables.read_current(spark, transactions_root, touched)
     daily = tables.read_current(spark, daily_root, touched)
