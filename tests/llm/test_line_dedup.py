@@ -1,4 +1,4 @@
-"""Repeated runs of lines: cuts that survive shifts, and removal against a plain count of chunks."""
+"""Repeated runs of lines: passages found in any surroundings, and removal against a plain search for pairs of lines."""
 
 from __future__ import annotations
 
@@ -6,12 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tillpark.llm.line_dedup import line_chunks, remove_repeated_lines
-
-
-def chunks_of(spark, texts):
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    return [r[0] for r in docs.orderBy("doc_id").select(line_chunks(F.col("text"))).collect()]
+from tillpark.llm.line_dedup import remove_repeated_lines, text_lines
 
 
 def made_up_texts():
@@ -21,25 +16,49 @@ def made_up_texts():
     return ["\n".join([line() for _ in range(rng.randint(0, 9))] + rng.choice(passages) + [line() for _ in range(rng.randint(0, 5))]) for _ in range(150)] + ["", "\n", "\n\n\n", None]
 
 
-def test_chunks_give_the_text_back_and_resist_shifts(spark):
+def left_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in remove_repeated_lines(docs.repartition(4)).orderBy("doc_id").collect()]
+
+
+def test_lines_give_the_text_back(spark):
     texts = made_up_texts()
-    assert ["\n".join(c) for c in chunks_of(spark, texts)] == [t or "" for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert ["\n".join(r[0]) for r in docs.orderBy("doc_id").select(text_lines(F.col("text"))).collect()] == [t or "" for t in texts]
+
+
+def test_short_passages_go_in_any_surroundings(spark):
+    passages = [[f"passage {n} {k} line {i}" for i in range(n)] for n in range(2, 7) for k in range(8)]
+    texts, want = [], []
+    for copy in range(4):
+        for p, passage in enumerate(passages):
+            before, after = ([f"{side} {copy} {p} {i}" for i in range((copy + p) % 4)] for side in ("before", "after"))
+            texts.append("\n".join(before + passage + after))
+            want.append("\n".join(before + (passage if copy == 0 else []) + after))
+    assert left_of(spark, texts) == want
+
+
+def test_a_shifted_copy_goes_whole(spark):
     body = [f"line {i}" for i in range(60)]
-    plain, shifted = chunks_of(spark, ["\n".join(body), "\n".join(["new"] * 7 + body)])
-    # A cut looks at two lines, so every chunk that begins after the first two lines is found again.
-    assert len(plain) > 8 and set(plain[2:]) <= set(shifted)
+    assert left_of(spark, ["\n".join(body), "\n".join(["new"] + body)]) == ["\n".join(body), "new"]
+
+
+def test_single_lines_and_first_copies_stay(spark):
+    texts = ["title\n\none", "title\n\ntwo\n\n\nthree", "a\na\na\na\na", "two\nthree\n\nfour"]
+    assert left_of(spark, texts) == ["title\n\none", "title\n\ntwo\n\n\nthree", "a\na", "\nfour"]
 
 
 def test_only_the_first_copy_stays(spark):
     texts = made_up_texts()
-    seen, want = set(), []
-    for chunks in chunks_of(spark, texts):
-        kept = []
-        for chunk in chunks:
-            if "\n" not in chunk or chunk not in seen:
-                kept.append(chunk)
-            seen.add(chunk)
-        want.append("\n".join(kept))
+    first, want = {}, []
+    for doc, text in enumerate(texts):
+        lines, gone = (text or "").split("\n"), set()
+        said = [i for i, line in enumerate(lines) if line.strip()]
+        for begin, end in zip(said, said[1:]):
+            at, stop = first.setdefault((lines[begin], lines[end]), ((doc, begin), end))
+            if at != (doc, begin):
+                gone.update(range(max(begin, stop + 1) if at[0] == doc else begin, end + 1))
+        want.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
     rows = [(i, t, "a", "b", "c") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, place string, hash string, gone string")
     got = remove_repeated_lines(docs.repartition(4)).orderBy("doc_id").collect()

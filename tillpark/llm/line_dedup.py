@@ -1,9 +1,9 @@
 """Removal of runs of lines that other documents, or other places of the same one, also hold.
 
-A text is cut into chunks of lines where a rolling hash over the last two line hashes meets a condition. The
-cuts depend on the lines around them alone, so a passage keeps its inner chunks wherever it stands and however
-many lines come before it. Chunks of two lines or more are compared across the whole corpus, by hash first and
-then by their bytes; every copy but the first (by doc_id, then by place) goes. Single lines always stay.
+A run is two or more neighbouring lines with text; blank lines between them do not part them and go with them.
+Every run consists of pairs of neighbours, so a run stands elsewhere wherever its pairs do, whatever surrounds it.
+Pairs are compared across the whole corpus, by hash first and then by their bytes; the lines of every copy but the
+first (by doc_id, then by place) go. A line that is repeated without either of its neighbours stays.
 
 Everything runs as Spark SQL expressions and joins.
 """
@@ -15,64 +15,66 @@ from pyspark.sql import functions as F
 
 from tillpark.llm.frames import join_rows, keyed_texts, read_table, stored
 
-MEAN_LINES = 3
 
+def text_lines(text: Column) -> Column:
+    """The lines of a text; joined by line breaks they give the text again. A null text is one empty line."""
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
-def line_chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
-    """The text as an array of chunks; joined by line breaks they give the text again. A null text is empty."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice(hashes, F.lit(1), F.size(hashes) - 1))
-    # cut[i]: a chunk ends after line i. Shifted by one, it tells how line i is tied to the line before.
-    cut = F.zip_with(before, hashes, lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(mean_lines)) == 0)
-    opens = F.concat(F.array(F.lit(False)), F.slice(cut, F.lit(1), F.size(cut) - 1))
-    # Lines hold no line break, so a mark after each break says without doubt whether a chunk begins there.
-    marked = F.array_join(F.zip_with(lines, opens, lambda line, new: F.concat(F.when(new, "|").otherwise("-"), line)), "\n")
-    chunks = F.split(F.substring(marked, F.lit(2), F.length(marked)), "\n\\|", -1)
-    return F.transform(chunks, lambda chunk: F.replace(chunk, F.lit("\n-"), F.lit("\n")))
 
-
-def repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """(doc_id, row_key, place, n_lines): chunks of two or more lines of which an equal one comes earlier.
-
-    `docs` has doc_id, row_key and text. place counts a document's chunks from 0.
-    """
-    chunks = docs.select("doc_id", "row_key", F.posexplode(line_chunks(F.col("text"), mean_lines)).alias("place", "chunk"))
-    chunks = chunks.where(F.contains("chunk", F.lit("\n")))
-    hashed = chunks.select("doc_id", "row_key", "place", F.xxhash64("chunk").alias("hash"))
-    again = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    places = hashed.join(again, "hash").groupBy("doc_id", "row_key").agg(F.collect_set("place").alias("places"))
-    found = join_rows(docs, places).select(
-        "doc_id", "row_key", "places", F.posexplode(line_chunks(F.col("text"), mean_lines)).alias("place", "chunk")
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """(doc_id, row_key, begin, end, hash) of every two neighbouring lines with text; lines count from 0."""
+    hashed = F.transform(text_lines(F.col("text")), lambda line, at: F.when(line.rlike(r"\S"), F.struct(at.alias("at"), F.xxhash64(line).alias("hash"))))
+    lines = docs.select("doc_id", "row_key", F.filter(hashed, lambda line: line.isNotNull()).alias("lines"))
+    size = F.size("lines")
+    pairs = F.zip_with(
+        F.slice("lines", F.lit(1), F.greatest(size - 1, F.lit(0))), F.slice("lines", F.lit(2), size),
+        lambda a, b: F.struct(a["at"].alias("begin"), b["at"].alias("end"), F.xxhash64(a["hash"], b["hash"]).alias("hash")),
     )
-    found = found.where(F.array_contains("places", F.col("place"))).drop("places")
-    found = stored(found.withColumn("hash", F.xxhash64("chunk")), "repeated-chunks")
-    firsts = found.groupBy("hash", "chunk").agg(F.min(F.struct("doc_id", "row_key", "place")).alias("first"))
-    later = found.join(firsts, ["hash", "chunk"]).where(~F.struct("doc_id", "row_key", "place").eqNullSafe(F.col("first")))
-    return later.select("doc_id", "row_key", "place", (F.length("chunk") - F.length(F.replace("chunk", F.lit("\n"), F.lit(""))) + 1).alias("n_lines"))
+    return lines.select("doc_id", "row_key", F.inline(pairs))
 
 
-def remove_repeated_lines(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """Every row of `docs` with its text freed of repeated chunks, and n_removed, the lines that went.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, row_key, line): lines of pairs of which an equal one comes earlier; a line can come up twice.
+
+    `docs` has doc_id, row_key and text. Where a pair overlaps its own first copy, as in a line repeated three
+    times, the first copy stays whole.
+    """
+    pairs = stored(line_pairs(docs), "line-pairs")
+    again = stored(pairs.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
+    places = pairs.join(again, "hash").groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("begin", "end", "hash")).alias("places"))
+    found = join_rows(docs, places).select("doc_id", "row_key", "places", text_lines(F.col("text")).alias("lines"))
+    said = lambda p: F.concat(F.col("lines")[p["begin"]], F.lit("\n"), F.col("lines")[p["end"]])
+    found = found.select("doc_id", "row_key", F.inline(F.transform("places", lambda p: F.struct(
+        p["begin"].alias("begin"), p["end"].alias("end"), p["hash"].alias("hash"), said(p).alias("pair")
+    ))))
+    found = stored(found, "repeated-pairs")
+    firsts = stored(found.groupBy("hash", "pair").agg(F.min(F.struct("doc_id", "row_key", "begin", "end")).alias("first")), "first-pairs")
+    later = found.join(firsts, ["hash", "pair"]).where(~F.struct("doc_id", "row_key", "begin", "end").eqNullSafe(F.col("first")))
+    same = F.struct("doc_id", "row_key").eqNullSafe(F.struct("first.doc_id", "first.row_key"))
+    begin = F.when(same, F.greatest("begin", F.col("first.end") + 1)).otherwise(F.col("begin"))
+    return later.select("doc_id", "row_key", F.explode(F.sequence(begin, "end")).alias("line"))
+
+
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Every row of `docs` with its text freed of repeated runs of lines, and n_removed, the lines that went.
 
     All columns stay; text is the shortened one. Rows equal in doc_id and text are one document and are treated
     alike. A null or empty text has nothing to remove and stays as it is. An empty table gives an empty table.
     """
-    found = repeated_chunks(keyed_texts(docs), mean_lines)
-    gone = found.groupBy("doc_id", "row_key").agg(F.collect_set("place").alias("gone"), F.sum("n_lines").alias("n_removed"))
-    chunks = line_chunks(F.col("text"), mean_lines)
-    everywhere = F.sequence(F.lit(0), F.size(chunks) - 1)
+    gone = repeated_lines(keyed_texts(docs)).groupBy("doc_id", "row_key").agg(F.collect_set("line").alias("gone"))
+    lines = text_lines(F.col("text"))
+    everywhere = F.sequence(F.lit(0), F.size(lines) - 1)
     stays = F.array_sort(F.concat(
-        F.transform(F.array_except(everywhere, "gone"), lambda i: F.struct(i.alias("place"), F.lit(True).alias("stays"))),
-        F.transform("gone", lambda i: F.struct(i.alias("place"), F.lit(False).alias("stays"))),
+        F.transform(F.array_except(everywhere, "gone"), lambda i: F.struct(i.alias("line"), F.lit(True).alias("stays"))),
+        F.transform("gone", lambda i: F.struct(i.alias("line"), F.lit(False).alias("stays"))),
     ))
-    left = F.array_join(F.filter(F.zip_with(chunks, stays, lambda chunk, at: F.when(at["stays"], chunk)), lambda c: c.isNotNull()), "\n")
+    left = F.array_join(F.filter(F.zip_with(lines, stays, lambda line, at: F.when(at["stays"], line)), lambda x: x.isNotNull()), "\n")
     others = F.struct(*(F.col(c) for c in docs.columns if c != "text"))
     whole = docs.select(others.alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)
     return join_rows(whole, gone, "left").select(
         *(text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns),
-        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
     )
 
 
