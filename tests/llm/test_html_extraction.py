@@ -29,6 +29,21 @@ def test_page_without_article():
     assert main_text(page) == f"A heading\n{prose}\n{prose}"
 
 
+def test_wrappers_named_after_their_neighbours():
+    start, end = PAGE.index("<body>"), PAGE.index("</body>")
+    inside, want = PAGE[start + 6 : end], main_text(PAGE)
+    for opening, closing in (
+        ('<body class="no-sidebar">', "</body>"), ('<body><div class="content-sidebar-wrap">', "</div></body>"),
+        ('<html class="has-nav"><body><form id="page"><div id="sidebar-left"><div class="widget">', "</div></div></form></body>"),
+    ):
+        assert main_text(PAGE[:start] + opening + inside.replace("<form>", "<div role=form>").replace("</form>", "</div>") + closing) == want
+    named = PAGE.replace("<article>", '<main class="with-sidebar"><div class="share"><article class="post comments-open">').replace("</article>", "</article></div></main>")
+    assert main_text(named) == want
+    # Comments and teasers are often articles as well.
+    more = '</article><div id="comments"><article class="comment"><p>Reader says hi</p></article></div><div class="related"><article>Read on</article></div>'
+    assert main_text(PAGE.replace("</article>", more)) == want
+
+
 def test_odd_pages():
     for page in (None, "", "<", "<<<>>>", "<p", "</p></div>", "<script>", "<!--", "<a href='", "&", "<div>" * 2000):
         assert isinstance(main_text(page), str)

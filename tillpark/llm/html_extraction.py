@@ -2,8 +2,10 @@
 
 A page becomes a list of blocks, the texts between block-level tags. Each block is described by its word count
 and link density, those of the blocks before and after it, and whether it stands inside an article or inside
-a part that serves the site rather than the reader (by tag, class, id or role). A decision tree grown on a
-small labelled table keeps or drops each block.
+a part that serves the site rather than the reader (by tag, class, id or role). Page wrappers are often named
+after what stands beside the text ("no-sidebar"), so names do not count on an element that holds the page's main
+element or its first article; later articles may be comments or teasers and leave the names around them alone. A
+decision tree grown on a small labelled table keeps or drops each block.
 """
 
 from __future__ import annotations
@@ -66,26 +68,40 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _PARTING, _MAIN, _AROUND = (frozenset(x.split()) for x in (PARTING, MAIN, AROUND))
 _AROUND_NAMES = frozenset(AROUND_NAMES.split())
+_WHOLE = _MAIN | {"html", "body"}
 _VOID = frozenset({"hr"})
 
 
-def _around(tag: str, attributes: str, inside: bool) -> bool:
-    if tag in _AROUND or (tag == "header" and not inside):
+def _around(tag: str, inside: bool) -> bool:
+    return (tag in _AROUND and tag != "form") or (tag == "header" and not inside)
+
+
+def _named(tag: str, attributes: str) -> bool:
+    """Whether an element surrounds the main text unless it turns out to hold it; whole pages can stand in a form."""
+    if tag == "form":
         return True
-    found = _NAMES.findall(attributes) if attributes else ()
+    found = _NAMES.findall(attributes) if attributes and tag not in _WHOLE else ()
     return any(word in _AROUND_NAMES for names in found for word in re.split(r"[^a-z]+", "".join(names).lower()))
 
 
+def _marks(mark: list | None) -> Iterator[list]:
+    while mark:
+        yield mark
+        mark = mark[1]
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """(text, words, words inside links, in an article, around it) of every block that has text, in page order."""
     blocks, parts, linked, in_link = [], [], [], False
-    opened: list[tuple[str, bool, bool]] = []
+    opened: list[tuple[str, bool, bool, list | None]] = []
     main = around = False
+    # Open elements with a telling name, innermost first: [whether the name counts, the next one].
+    mark, met = None, set()
 
     def close() -> None:
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((text, text.count(" ") + 1, len("".join(linked).split()), main, around))
+            blocks.append((text, text.count(" ") + 1, len("".join(linked).split()), main, around, mark))
         parts.clear()
         linked.clear()
 
@@ -108,23 +124,28 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             if token[2]:
                 at = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
                 if at is not None:
-                    _, main, around = opened[at]
+                    _, main, around, mark = opened[at]
                     del opened[at:]
             elif tag == "p" or tag in _VOID:
                 # A paragraph ends where the next block begins, closed or not; only its own names concern it.
                 if opened and opened[-1][0] == "p":
-                    _, main, around = opened.pop()
+                    _, main, around, mark = opened.pop()
                 if tag == "p":
-                    opened.append((tag, main, around))
-                    around = around or _around(tag, token[4], main)
+                    opened.append((tag, main, around, mark))
+                    mark = [True, mark] if _named(tag, token[4]) else mark
             else:
                 if opened and opened[-1][0] == "p":
-                    _, main, around = opened.pop()
-                opened.append((tag, main, around))
-                around = around or _around(tag, token[4], main or tag in _MAIN)
+                    _, main, around, mark = opened.pop()
+                opened.append((tag, main, around, mark))
+                around = around or _around(tag, main)
+                mark = [True, mark] if _named(tag, token[4]) else mark
+                if tag in _MAIN and tag not in met and not around:
+                    met.add(tag)
+                    for outer in _marks(mark):
+                        outer[0] = False
                 main = main or tag in _MAIN
     close()
-    return blocks
+    return [(*block, main, around or any(m[0] for m in _marks(mark))) for *block, main, around, mark in blocks]
 
 
 def features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
