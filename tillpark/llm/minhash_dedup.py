@@ -6,10 +6,12 @@ Bands of bins give bucket keys, and similar sets meet in at least one bucket: wi
 are 85 % alike miss each other once in two million pairs.
 
 In a bucket, sets are not paired with each other but with a centre, so that a group of copies costs as many pairs as it
-has members. The first centre of each bucket is the set that meets most others over all its buckets, which in a group
-of edited copies is the least edited one. Links count only after both whole sets have been compared. Buckets whose
-sets do not hang together yet get further centres, eight times as many each time and then 64, until every pair in them
-either hangs together or has been compared.
+has members. First every set meets one centre, of those in its buckets the one that meets most sets; in a group of
+edited copies that is the least edited one. Buckets whose sets do not hang together then get centres of their own: one,
+then eight, then 64 at a time, until every pair in them either hangs together or has been compared.
+
+Links count only after both whole sets have been compared. How alike a set can be to one that it does not hang together
+with is bounded by the n-grams that any such set has; that spares heavily edited copies most comparisons.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpark.llm.components import connected_components
@@ -34,6 +36,7 @@ MOST_CENTRES = 64
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
+_NODE = ("set_id", "size", "most", "component")
 _SET = "doc_id long, row_key long, set_id long, size int, buckets array<long>"
 
 
@@ -89,25 +92,63 @@ def _compared(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterat
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "alike": pa.array(alike)})
 
 
+def _own_ngrams(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in text_groups(whole):
+            row, gram = distinct_ngrams(batch.column("text"), n)
+            yield pa.record_batch({"set_id": batch.column("set_id").take(pa.array(row)), "gram": pa.array(gram.view(np.int64))})
+
+
+def _most_shared(sets: DataFrame, texts: DataFrame, n: int) -> DataFrame:
+    """(set_id, most): how many n-grams of each of the given sets stand in a set that does not hang together with it too."""
+    grams = texts.join(sets, "set_id").select("set_id", "text").mapInArrow(lambda rows: _own_ngrams(rows, n), "set_id long, gram long")
+    grams = stored(grams.join(sets.select("set_id", "component"), "set_id"), "open-ngrams")
+    common = grams.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return grams.join(stored(common.select("gram"), "common-ngrams"), "gram").groupBy("set_id").agg(F.count("*").cast("int").alias("most"))
+
+
+def _may_link(percent: int, other: str) -> Column:
+    """Whether the n-grams that a set and `other` share with anyone leave room for a link."""
+    shared = F.least("most", f"{other}.most")
+    return (F.col("component") != F.col(f"{other}.component")) & (100 * shared >= percent * (F.col("size") + F.col(f"{other}.size") - shared))
+
+
+def _pair(other: str) -> list[Column]:
+    return [F.greatest("set_id", f"{other}.set_id").alias("a"), F.least("set_id", f"{other}.set_id").alias("b")]
+
+
+def _first_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """One pair per set: with the centre, among those of its buckets, that meets most sets."""
+    centres = stored(entries.groupBy("bucket").agg(F.max(F.struct("met_by", *_NODE)).alias("centre")), "first-centres")
+    met = entries.join(centres, "bucket").where(_may_link(percent, "centre"))
+    met = met.groupBy("set_id").agg(F.max("centre").alias("centre"))
+    return met.select(*_pair("centre")).distinct()
+
+
 def _met(entries: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a set and a centre of its bucket that do not hang together and are near enough in size."""
-    pairs = entries.join(centres, "bucket").select("set_id", "size", "component", F.explode("centres").alias("centre"))
-    near = 100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size")
-    pairs = pairs.where((F.col("component") != F.col("centre.component")) & near)
-    return pairs.select(F.greatest("set_id", "centre.set_id").alias("a"), F.least("set_id", "centre.set_id").alias("b")).distinct()
+    """Pairs (a, b) of a set and a centre of its bucket that may link and do not hang together yet."""
+    pairs = entries.join(centres, "bucket").select(*_NODE, F.explode("centres").alias("centre"))
+    return pairs.where(_may_link(percent, "centre")).select(*_pair("centre")).distinct()
 
 
 def _centres(entries: DataFrame, order: list) -> DataFrame:
-    """Per bucket the sets that come last in each of the given orders."""
-    found = [F.max(F.struct(by.alias("by"), "set_id", "size", "component")).alias(f"c{i}") for i, by in enumerate(order)]
-    bare = [F.struct(*(F.col(f"c{i}.{c}").alias(c) for c in ("set_id", "size", "component"))) for i in range(len(order))]
+    """Per bucket the sets that come last in each of the given orders; sets without any link come after the others.
+
+    A large component in a bucket is then met by the few sets outside it, rather than each of its members by those.
+    """
+    found = [F.max(F.struct("alone", by.alias("by"), *_NODE)).alias(f"c{i}") for i, by in enumerate(order)]
+    bare = [F.struct(*(F.col(f"c{i}.{c}").alias(c) for c in _NODE)) for i in range(len(order))]
     return stored(entries.groupBy("bucket").agg(*found).select("bucket", F.array_distinct(F.array(*bare)).alias("centres")), "centres")
 
 
-def _open(entries: DataFrame, label: str) -> DataFrame:
-    """Entries of the buckets whose sets do not all hang together."""
-    apart = entries.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return stored(entries.join(stored(apart.select("bucket"), f"{label}-keys"), "bucket"), label)
+def _open(entries: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Entries of the buckets whose sets do not all hang together, without sets that can link to none of their bucket."""
+    apart = entries.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least"))
+    apart = stored(apart.where("low <> high").select("bucket", "least"), "open-buckets")
+    entries = stored(entries.drop("most").join(apart, "bucket"), "open-entries")
+    most = stored(_most_shared(entries.select("set_id", "component").distinct(), texts, n), "shared-counts")
+    left = entries.join(most, "set_id").where(100 * F.col("most") >= percent * (F.col("size") + F.greatest("least", "most") - F.col("most")))
+    return stored(left.drop("least"), "linkable-entries")
 
 
 def duplicate_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
@@ -123,29 +164,31 @@ def duplicate_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Dat
     entries = sets.select("set_id", "size", F.col("set_id").alias("component"), F.explode("buckets").alias("bucket"))
     crowd = stored(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "shared-buckets")
     entries = stored(entries.join(crowd, "bucket"), "bucket-entries")
-    met_by = stored(entries.groupBy("set_id").agg(F.sum("crowd").alias("met_by")), "met-sets")
-    texts = sets.join(met_by, "set_id").select("set_id", "one.*")
+    met = stored(entries.groupBy("set_id").agg(F.sum("crowd").alias("met_by")), "met-sets")
+    texts = sets.join(met, "set_id").select("set_id", "one.*")
     texts = stored(join_rows(docs, texts).dropDuplicates(["set_id"]).select("set_id", "text"), "met-texts")
-    entries = entries.drop("crowd").join(met_by, "set_id")
-    a, b = (texts.select(F.col("set_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
+    entries = _open(entries.drop("crowd").join(met, "set_id").withColumn("alone", F.lit(True)), texts, n, percent)
 
-    compared, turn, order = None, 0, [F.col("met_by")]
+    a, b = (texts.select(F.col("set_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
+    compare = lambda pairs: stored(
+        pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(lambda rows: _compared(rows, n, percent), "a long, b long, alike boolean"),
+        "compared-pairs",
+    )
+    result = compared = compare(_first_pairs(entries, percent))
+    turn, order = 0, [F.col("met_by")]
     while True:
-        centres = _centres(entries, order)
-        pairs = _met(entries, centres, percent)
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
-        result = stored(pairs.mapInArrow(lambda rows: _compared(rows, n, percent), "a long, b long, alike boolean"), "compared-pairs")
-        compared = result if compared is None else compared.unionByName(result)
-        used = centres.select("bucket", F.transform("centres", lambda c: c["set_id"]).alias("used"))
-        entries = entries.join(used, "bucket").where(~F.array_contains("used", F.col("set_id"))).drop("used")
         if not result.where("alike").isEmpty():
             groups = connected_components(compared.where("alike")).toDF("id", "now")
-            entries = entries.join(groups, F.col("set_id") == F.col("id"), "left").withColumn("component", F.coalesce("now", "component")).drop("id", "now")
-        entries = _open(entries, "open-buckets")
+            entries = entries.drop("alone").join(groups, F.col("set_id") == F.col("id"), "left")
+            entries = entries.withColumns({"component": F.coalesce("now", "component"), "alone": F.col("now").isNull()}).drop("id", "now")
+        entries = _open(entries, texts, n, percent)
         if entries.isEmpty():
             break
+        centres = _centres(entries, order)
+        result = compare(_met(entries, centres, percent).join(compared, ["a", "b"], "left_anti"))
+        compared = compared.unionByName(result)
+        used = centres.select("bucket", F.transform("centres", lambda c: c["set_id"]).alias("used"))
+        entries = entries.join(used, "bucket").where(~F.array_contains("used", F.col("set_id"))).drop("used")
         turn += 1
         order = [F.xxhash64(F.lit(turn), F.lit(i), "set_id") for i in range(min(8 * len(order), MOST_CENTRES))]
     groups = connected_components(compared.where("alike"))
