@@ -28,8 +28,11 @@ FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 BATCH_BYTES = 64 << 30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keyed Python state needs the RocksDB store; without preallocation each of its many small stores takes only what it holds.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _DOCUMENTS = "doc_id long, text string, lang string"
 _MERGED = "digest binary, part string, mask int, good int, toxic int, least long, n_least long, n long"
 _CHANGE = "part string, mask int, good int, toxic int, n long"
@@ -121,12 +124,14 @@ def count_faults(documents: DataFrame, labels: DataFrame, output: str, checkpoin
         summed = batch.groupBy("part", "mask", "good", "toxic").agg(F.sum("n").alias("n"))
         summed.write.mode("overwrite").parquet(f"{output}/batch={number}")
 
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = changes.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        spark.conf.unset(_STATE_STORE) if before is None else spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     changed = spark.read.schema(f"{_CHANGE}, batch int").parquet(output)
     return changed.groupBy("part", "mask", "good", "toxic").agg(F.sum("n").alias("n")).where("n <> 0")
