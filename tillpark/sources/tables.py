@@ -57,21 +57,20 @@ def _log(spark: SparkSession, root: str) -> DataFrame | None:
 _VERSION_FOLDER = re.compile(rf"/{VERSION_COLUMN}=(\d+)/")
 
 
-def _entries(spark: SparkSession, root: str) -> list:
-    """Log rows of the current version: one per stored partition.
-
-    The log is partitioned by version; the newest version is found from the
-    folder names alone, and only its rows are read.
-    """
+def _latest(spark: SparkSession, root: str) -> int:
+    """Number of the newest version, found from the log's folder names alone; 0 without any."""
     log = _log(spark, root)
-    if log is None:
-        return []
-    versions = [int(m.group(1)) for f in log.inputFiles() if (m := _VERSION_FOLDER.search(f))]
-    if not versions:
+    files = [] if log is None else log.inputFiles()
+    return max((int(m.group(1)) for f in files if (m := _VERSION_FOLDER.search(f))), default=0)
+
+
+def _entries(spark: SparkSession, root: str, version: int | None = None) -> list:
+    """Log rows of one version, by default the current one: one per stored partition."""
+    version = _latest(spark, root) if version is None else version
+    if not version:
         return []
-    latest = max(versions)
-    rows = spark.read.parquet(f"{_log_path(root)}/{VERSION_COLUMN}={latest}").collect()
-    return [{VERSION_COLUMN: latest, **r.asDict()} for r in rows]
+    rows = spark.read.parquet(f"{_log_path(root)}/{VERSION_COLUMN}={version}").collect()
+    return [{VERSION_COLUMN: version, **r.asDict()} for r in rows]
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
@@ -80,12 +79,12 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return entries[0][VERSION_COLUMN] if entries else None
 
 
-def read_current(spark: SparkSession, root: str, parts=None) -> DataFrame:
-    """The current version of a versioned table, or only its ``parts``.
+def read_current(spark: SparkSession, root: str, parts=None, version: int | None = None) -> DataFrame:
+    """The current version of a versioned table (or an earlier ``version``), or only its ``parts``.
 
     Only the folders of the requested partitions are listed and read.
     """
-    entries = _entries(spark, root)
+    entries = _entries(spark, root, version)
     if not entries:
         raise FileNotFoundError(f"no version of a table under {root}")
     wanted = None if parts is None else {_NO_PART if p is None else p for p in parts}
@@ -95,19 +94,20 @@ def read_current(spark: SparkSession, root: str, parts=None) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def write_version(df: DataFrame, root: str, part: Column, touched=None) -> int:
+def write_version(df: DataFrame, root: str, part: Column, touched=None, base: int | None = None) -> int:
     """Write the next version of the table at ``root``, partitioned by ``part``.
 
     ``df`` holds the new rows of the ``touched`` partitions (all partitions when
     ``touched`` is None).  Partitions outside ``touched`` carry over from the
-    current version by reference, so a merge rewrites only what it touched.
+    current version, or from version ``base`` (0: from none), by reference, so a
+    merge rewrites only what it touched.
     The new version becomes visible when its folder in the version log is written;
     an interrupted write is never seen and nothing is deleted.  When another merge
     has committed the same version meanwhile, this one fails and leaves the table as it is.
     """
     spark = df.sparkSession
-    previous = _entries(spark, root)
-    version = (previous[0][VERSION_COLUMN] if previous else 0) + 1
+    previous = _entries(spark, root, base)
+    version = _latest(spark, root) + 1
     folder = f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
     df.withColumn(PART_COLUMN, part).write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(folder)
     schema = df.schema.json()
