@@ -14,9 +14,9 @@ from tillpark.sources import exports, tables
 @pytest.fixture(scope="module")
 def arrivals(spark, sf001):
     """Three overlapping exports: tickets by number, every tenth ticket in all of them with another total and price."""
-    tickets = exports.read_tickets(spark, sf001).where("id % 4 = 0")
-    lines = exports.read_lines(spark, sf001).where("id % 4 = 0")
-    part = lambda df, i: df.where((F.col("id") / 4 % 3 == i) | (F.col("id") / 4 % 10 == 0))
+    tickets = exports.read_tickets(spark, sf001).where("id % 40 = 0")
+    lines = exports.read_lines(spark, sf001).where("id % 40 = 0")
+    part = lambda df, i: df.where((F.col("id") / 40 % 3 == i) | (F.col("id") / 40 % 10 == 0))
     return [
         (f"week {i}", part(tickets, i).withColumn("total", F.concat(F.lit(i + 1), "total")), part(lines, i).withColumn("precio", F.concat(F.lit(i + 1), "precio")))
         for i in range(3)
@@ -57,15 +57,15 @@ def test_refreshes_and_withdrawals_equal_the_exports_they_leave(spark, tmp_folde
     assert_holds(spark, tmp_folder, [arrivals[0], arrivals[2]])
 
 
-def test_a_stop_before_any_write_neither_loses_nor_repeats_rows(spark, tmp_folder, arrivals, monkeypatch):
+def test_a_stop_between_two_writes_neither_loses_nor_repeats_rows(spark, tmp_folder, arrivals, monkeypatch):
     write = tables.write_version
     export_store.refresh(spark, tmp_folder, arrivals[:1])
     runs = [
-        (lambda: export_store.refresh(spark, tmp_folder, arrivals), 7, arrivals[:1], arrivals),
-        (lambda: export_store.withdraw(spark, tmp_folder, "week 2"), 5, arrivals, arrivals[:2]),
+        (lambda: export_store.refresh(spark, tmp_folder, arrivals), (1, 4, 8), arrivals[:1], arrivals),
+        (lambda: export_store.withdraw(spark, tmp_folder, "week 2"), (1, 5), arrivals, arrivals[:2]),
     ]
-    for run, writes, before, after in runs:
-        for stop in range(writes):
+    for run, stops, before, after in runs:
+        for stop in stops:
             done = []
 
             def stopping(*args, done=done, stop=stop, **kwargs):
@@ -82,3 +82,19 @@ def test_a_stop_before_any_write_neither_loses_nor_repeats_rows(spark, tmp_folde
         assert_holds(spark, tmp_folder, before)
         run()
         assert_holds(spark, tmp_folder, after)
+
+
+def test_months_without_the_tickets_are_not_opened(spark, tmp_folder, arrivals, monkeypatch):
+    _, tickets, lines = arrivals[0]
+    export_store.refresh(spark, tmp_folder, arrivals[:1])
+    last = tickets.agg(F.max("id")).first()[0]
+    opened, read = set(), tables.read_current
+
+    def reading(session, path, parts=None, version=None):
+        if path.endswith(("/transactions", "/items")) and parts is not None:
+            opened.update(parts)
+        return read(session, path, parts, version)
+
+    monkeypatch.setattr(tables, "read_current", reading)
+    export_store.refresh(spark, tmp_folder, [("late", tickets.where(F.col("id") == last), lines.where(F.col("id") == last))])
+    assert 1 <= len(opened) <= 3

@@ -2,7 +2,8 @@
 
 A store holds the four processed tables and, beside them, the processed rows of every export it has applied.  A
 refresh applies the exports that arrived since the last one; a withdrawal takes a wrong export out again and puts back
-what it had replaced.  Both rewrite only the sale months they touch.
+what it had replaced.  Both rewrite only the sale months they touch, and an index of ticket numbers by month spares
+them from reading the others.
 
 One record names the version of every table and the exports in them.  It is written last, so all tables change
 together: a run that stops earlier leaves the store as it was, and the next run starts from the record again.
@@ -23,6 +24,7 @@ from tillpark.sources import tables
 
 TICKETS, LINES, PRODUCTS, DAILY = tables.PROCESSED_TABLES[:4]
 EXPORTED = {TICKETS: "exported_tickets", LINES: "exported_lines"}
+ID_BLOCK_BITS = 10
 _EXPORT = "export"
 _RECORD = "kind string, name string, number int"
 
@@ -68,23 +70,45 @@ def _last_rows(exported: DataFrame) -> DataFrame:
     return exported.join(last, ["id", _EXPORT]).select(*[c for c in exported.columns if c != _EXPORT])
 
 
-def _replace(spark: SparkSession, root: str, name: str, record: Record, ids: DataFrame, rows: DataFrame) -> tuple[int, DataFrame]:
-    """Put ``rows`` in the place of all rows of ``ids``; return the new version and the dates it changed."""
-    path, month = f"{root}/{name}", sale_month()
-    if name not in record.versions:
-        return tables.write_version(rows, path, month, base=0), _checkpointed(rows.select("fecha").distinct())
-    before = open_table(spark, root, name, record=record).join(ids, "id", "left_semi")
-    dates = _checkpointed(before.select("fecha").unionByName(rows.select("fecha")).distinct())
-    months = {m for (m,) in dates.select(month).distinct().collect()}  # one row per calendar month
-    kept = open_table(spark, root, name, months, record).join(ids, "id", "left_anti")
-    return tables.write_version(kept.unionByName(rows), path, month, months, record.versions[name]), dates
+def _blocks(df: DataFrame) -> DataFrame:
+    """Blocks of neighbouring ticket numbers; numbers grow with the time of sale, so a block lies in few months."""
+    return df.select(F.shiftright("id", ID_BLOCK_BITS).alias("block")).distinct()
+
+
+def _months_holding(spark: SparkSession, root: str, name: str, record: Record, ids: DataFrame) -> set:
+    """Sale months of table ``name`` that can hold any of ``ids``, found from the table's index alone."""
+    index = open_table(spark, root, f"{name}_index", record=record)
+    return {m for (m,) in index.join(_blocks(ids), "block", "left_semi").select("month").distinct().collect()}
+
+
+def _replace(
+    spark: SparkSession, root: str, name: str, record: Record, ids: DataFrame, rows: DataFrame
+) -> tuple[dict[str, int], DataFrame]:
+    """Put ``rows`` in the place of all rows of ``ids``.
+
+    Returns the new versions of the table and its index, and the dates that changed.  Only months that can hold one
+    of the ids are opened, and only those that do, or that get rows, are written.
+    """
+    path, month, index, months = f"{root}/{name}", sale_month(), f"{name}_index", None
+    dates = rows.select("fecha")
+    if name in record.versions:
+        before = open_table(spark, root, name, _months_holding(spark, root, name, record, ids), record)
+        dates = dates.unionByName(before.join(ids, "id", "left_semi").select("fecha"))
+    dates = _checkpointed(dates.distinct())
+    if name in record.versions:
+        months = {m for (m,) in dates.select(month).distinct().collect()}  # one row per calendar month
+        rows = open_table(spark, root, name, months, record).join(ids, "id", "left_anti").unionByName(rows)
+    version = tables.write_version(rows, path, month, months, record.versions.get(name, 0))
+    written = tables.read_current(spark, path, months, version)
+    held = written.select(F.shiftright("id", ID_BLOCK_BITS).alias("block"), month.alias("month")).distinct()
+    return {name: version, index: tables.write_version(held, f"{root}/{index}", F.col("month"), months, record.versions.get(index, 0))}, dates
 
 
 def _change(spark: SparkSession, root: str, record: Record, changes: dict[str, tuple[DataFrame, DataFrame]]) -> None:
     """Apply (ids, rows) to tickets and lines, bring both summaries up to date, and commit ``record`` with them."""
     versions = dict(record.versions)
-    versions[TICKETS], dates = _replace(spark, root, TICKETS, record, *changes[TICKETS])
-    versions[LINES], _ = _replace(spark, root, LINES, record, *changes[LINES])
+    written, dates = _replace(spark, root, TICKETS, record, *changes[TICKETS])
+    versions |= written | _replace(spark, root, LINES, record, *changes[LINES])[0]
     now = replace(record, versions=versions)
 
     products = summaries.product_summary(open_table(spark, root, LINES, record=now))
