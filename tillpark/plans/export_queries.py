@@ -22,6 +22,8 @@ from tillpark.operators import (
     enrich,
     expenses,
     forecast,
+    management,
+    prices,
     reach,
     reconcile,
     reports,
@@ -350,6 +352,37 @@ def demand_forecast(spark: SparkSession, folder: str, output: str | None = None)
     return forecast.backtest(daily)
 
 
+def product_customer_reach(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store each product's customer summaries and answer every span of whole months from them."""
+    path = _out(spark, output, "customer-summaries")
+    tables.write_parquet(reach.customer_summaries(validate.validate_items(exports.read_lines(spark, folder))), path)
+    stored = spark.read.parquet(path)
+    return reach.customers_reached(stored, reach.month_spans(stored))
+
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_changes(items(spark, folder))
+
+
+def price_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_effect(items(spark, folder))
+
+
+def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return management.revenue_subtotals(items(spark, folder))
+
+
+def ticket_size_percentiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the monthly summaries of ticket sizes and read the percentiles off them."""
+    path = _out(spark, output, "ticket-sizes")
+    tables.write_parquet(management.ticket_size_summaries(transactions(spark, folder)), path)
+    return management.ticket_size_percentiles(spark.read.parquet(path))
+
+
+def revenue_watch(spark: SparkSession, folder: str) -> DataFrame:
+    return management.revenue_watch(transactions(spark, folder))
+
+
 def anonymise_exports(
     spark: SparkSession, folder: str, secret: str | None = None, output: str | None = None
 ) -> DataFrame:
