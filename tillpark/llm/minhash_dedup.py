@@ -107,10 +107,10 @@ def _most_shared(sets: DataFrame, texts: DataFrame, n: int) -> DataFrame:
     return grams.join(stored(common.select("gram"), "common-ngrams"), "gram").groupBy("set_id").agg(F.count("*").cast("int").alias("most"))
 
 
-def _may_link(percent: int, other: str) -> Column:
+def _may_link(percent: int, other: Column) -> Column:
     """Whether the n-grams that a set and `other` share with anyone leave room for a link."""
-    shared = F.least("most", f"{other}.most")
-    return (F.col("component") != F.col(f"{other}.component")) & (100 * shared >= percent * (F.col("size") + F.col(f"{other}.size") - shared))
+    shared = F.least(F.col("most"), other["most"])
+    return (F.col("component") != other["component"]) & (100 * shared >= percent * (F.col("size") + other["size"] - shared))
 
 
 def _pair(other: str) -> list[Column]:
@@ -120,15 +120,15 @@ def _pair(other: str) -> list[Column]:
 def _first_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """One pair per set: with the centre, among those of its buckets, that meets most sets."""
     centres = stored(entries.groupBy("bucket").agg(F.max(F.struct("met_by", *_NODE)).alias("centre")), "first-centres")
-    met = entries.join(centres, "bucket").where(_may_link(percent, "centre"))
+    met = entries.join(centres, "bucket").where(_may_link(percent, F.col("centre")))
     met = met.groupBy("set_id").agg(F.max("centre").alias("centre"))
     return met.select(*_pair("centre")).distinct()
 
 
 def _met(entries: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of a set and a centre of its bucket that may link and do not hang together yet."""
-    pairs = entries.join(centres, "bucket").select(*_NODE, F.explode("centres").alias("centre"))
-    return pairs.where(_may_link(percent, "centre")).select(*_pair("centre")).distinct()
+    partners = F.filter("centres", lambda centre: _may_link(percent, centre))
+    return entries.join(centres, "bucket").select("set_id", F.explode(partners).alias("centre")).select(*_pair("centre")).distinct()
 
 
 def _centres(entries: DataFrame, order: list) -> DataFrame:
