@@ -74,11 +74,6 @@ class _FirstOfText(StatefulProcessor):
         rows = list(rows)
         mask, least = rows[0].mask, min(r.least for r in rows)
         known = self._first.get()
-        if known is None and len(rows) == 1 and rows[0].n == 1:  # a text seen once, as most are
-            r = rows[0]
-            self._first.update((least, [(r.part, r.good, r.toxic, 1)]))
-            yield _CHANGED(r.part, mask, r.good, r.toxic, 1)
-            return
         change: Counter = Counter()
         for r in rows:
             change[r.part, mask | COPY, r.good, r.toxic] += r.n
