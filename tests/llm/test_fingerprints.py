@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillpark.llm.fingerprints import document_fingerprints, fingerprint, likeness, with_next
 
-WIDTHS = [1 << 62, 1 << 62, 1 << 62] + [1 << 15] * 64
+WIDTHS = [1 << 62, 1 << 62, 1 << 62] + [1 << 31] * 64
 
 
 def lanes(print_):
-    return print_[:3] + [(x >> s) & 0x7FFF for x in print_[3:] for s in (0, 16, 32, 48)]
+    return print_[:3] + [(x >> s) & 0x7FFFFFFF for x in print_[3:] for s in (0, 32)]
 
 
 def test_paragraphs_add_up(spark):
@@ -35,6 +35,18 @@ def test_likeness(spark):
     assert row[0] == row[3] == 1.0 and row[1] < 0.35 and 0.3 < row[2] < 0.75 and row[4] == 0.0
 
 
+def test_likeness_of_very_long_texts(spark):
+    prose = " ".join(f"word{i * i % 9973} and so on" for i in range(110_000))
+    other = " ".join(f"quite{i * 7 % 9941} another" for i in range(110_000))
+    half = prose[: len(prose) // 2] + other[: len(prose) // 2]
+    log = "the same line again\n" * 100_000
+    row = spark.createDataFrame([(prose, half, log, log + "one more line")], "prose string, half string, log string, more string").select(
+        *(likeness(fingerprint(F.col(x)), fingerprint(F.col(y))) for x, y in (("prose", "prose"), ("prose", "half"), ("log", "more"), ("prose", "log")))
+    ).first()
+    assert len(prose) > 2_000_000
+    assert row[0] == 1.0 and 0.3 < row[1] < 0.8 and 0.99 < row[2] < 1.0 and row[3] < 0.35
+
+
 def test_next_document(spark):
     rows = [(i * i % 997, f"text {i}") for i in range(300)] + [(5, "a"), (5, "b"), (None, "none"), (-3, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

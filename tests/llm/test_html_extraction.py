@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import numpy as np
 
@@ -44,6 +45,31 @@ def test_wrappers_named_after_their_neighbours():
     assert main_text(PAGE.replace("</article>", more)) == want
 
 
+def test_unclosed_parts_do_not_take_the_page():
+    for before in (PAGE.replace("</head>", ""), PAGE.replace("</head><body>", ""), PAGE.replace("<article>", "<article><button><svg/>")):
+        assert main_text(before) == main_text(PAGE)
+    assert main_text("<article><p>Read this<script>var x = 1; <p>not this") == "Read this"
+
+
+def test_names_inside_an_article():
+    for name in ("related-work", "share-prices", "form-factor", "social-history"):
+        assert main_text(f'<article><p>One</p><div class="{name}"><p>Two</p></div></article>') == "One\nTwo"
+    for name in ("related-posts", "share-buttons", "big ad", "comments"):
+        assert main_text(f'<article><p>One</p><div class="{name}"><p>Two</p></div></article>') == "One"
+
+
+def test_formulas_stay():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    assert main_text(f"<article><p>Let {formula} hold.</p></article>") == "Let x=2 hold."
+
+
+def test_time_grows_with_length():
+    for part in ("<p class='>x ", '<p title="a\'>x ', "<b a=\"", "<div class=ad>x</i>", "<button>x", "<![CDATA[x", "</section><div>", "<!-", "<a b='"):
+        began = time.perf_counter()
+        text_blocks(part * 50_000)
+        assert time.perf_counter() - began < 5, part
+
+
 def test_odd_pages():
     for page in (None, "", "<", "<<<>>>", "<p", "</p></div>", "<script>", "<!--", "<a href='", "&", "<div>" * 2000):
         assert isinstance(main_text(page), str)

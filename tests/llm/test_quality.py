@@ -27,6 +27,12 @@ def test_finds_one_bad_passage(spark):
     assert docs.limit(0).select(quality_score(model)("text")).collect() == []
 
 
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    model = train_quality(docs, spark.createDataFrame([], "doc_id long, label int"))
+    assert [r[0] for r in docs.select(quality_score(model)("text")).collect()] == [0.5, 0.5]
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpark.llm.frames import join_rows, keyed_texts, read_table
+from tillpark.llm.frames import join_rows, keyed_texts, read_table, whole_rows
 from tillpark.llm.words import text_bytes, text_groups
 
 Q = 8
@@ -172,7 +172,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits_per_100: int =
 def remove_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, with all their columns."""
     leaks = benchmark_leaks(keyed_texts(docs), benchmark).select("doc_id", "row_key").distinct()
-    return join_rows(docs.withColumn("row_key", F.xxhash64("doc_id", "text")), leaks, "left_anti").drop("row_key")
+    return join_rows(whole_rows(docs), leaks, "left_anti").select("row.*")
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:

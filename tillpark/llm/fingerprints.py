@@ -8,7 +8,7 @@ The vector has three parts:
 
 * two 62-bit sums of paragraph hashes, which decide equality;
 * the number of pieces: the paragraph cut every 16 characters;
-* 64 lanes of 15 bits, packed four to a number: in how many pieces' hashes a given bit is set. Two documents
+* 64 lanes of 31 bits, packed two to a number, which no text is long enough to fill: in how many pieces' hashes a given bit is set. Two documents
   that share pieces have lanes that deviate from half the count in the same direction, which measures likeness.
 
 Everything runs as Spark SQL expressions.
@@ -23,9 +23,9 @@ from tillpark.llm.frames import read_table
 
 PIECE_CHARS = 16
 _SUM = (1 << 62) - 1
-_LANES = 0x7FFF7FFF7FFF7FFF
-_ONES = 0x0001000100010001
-_PACKED = 16
+_LANES = 0x7FFFFFFF7FFFFFFF
+_ONES = 0x0000000100000001
+_PACKED = 32
 
 
 def _summed(hashes: Column) -> Column:
@@ -52,7 +52,7 @@ def fingerprint(text: Column) -> Column:
     return F.concat(
         F.array(
             _summed(F.transform(paragraphs, lambda p: F.xxhash64(p))),
-            _summed(F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(1)))),
+            _summed(F.transform(paragraphs, lambda p: F.xxhash64(F.lit(1), p))),
         ),
         F.aggregate(pieces, zero, add, packed),
     )
@@ -63,20 +63,26 @@ def _deviations(print_: Column) -> Column:
     count = print_[2]
     lanes = F.transform(
         F.slice(print_, 4, _PACKED),
-        lambda x: F.array(*(F.shiftright(x, s).bitwiseAND(F.lit(0x7FFF)) for s in (0, 16, 32, 48))),
+        lambda x: F.array(*(F.shiftright(x, s).bitwiseAND(F.lit(0x7FFFFFFF)) for s in (0, 32))),
     )
-    return F.transform(F.flatten(lanes), lambda c: F.pmod(2 * c - count + 16384, F.lit(32768)) - 16384)
+    return F.transform(F.flatten(lanes), lambda c: (2 * c - count).cast("double"))
 
 
 def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x * y).cast("double")), F.lit(0.0), lambda total, x: total + x)
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of pieces two documents have in common, 0 to 1, from their fingerprints alone; equal ones give 1."""
-    x, y = _deviations(a), _deviations(b)
-    larger = F.greatest(_dot(x, x), _dot(y, y))
-    return F.when(a == b, 1.0).when(larger == 0, 0.0).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), _dot(x, y) / larger)))
+
+    def compared(both: Column) -> Column:
+        x, y = _deviations(both["a"]), _deviations(both["b"])
+        larger = F.greatest(_dot(x, x), _dot(y, y))
+        near = F.least(F.lit(1.0), F.greatest(F.lit(0.0), _dot(x, y) / larger))
+        return F.when(both["a"] == both["b"], 1.0).when(larger == 0, 0.0).otherwise(near)
+
+    # As an element of an array each fingerprint is computed once, not wherever the comparison mentions it.
+    return F.transform(F.array(F.struct(a.alias("a"), b.alias("b"))), compared)[0]
 
 
 def printed(print_: Column) -> Column:

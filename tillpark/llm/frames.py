@@ -29,6 +29,11 @@ def join_rows(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFram
     return docs.join(found, same, how).drop("_found_id", "_found_key")
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, row_key): every row of `docs` as one struct, so that no column of it can clash with the keys."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("row_key"))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate table to the shared scratch folder and read it back.
 

@@ -4,14 +4,20 @@ A page becomes a list of blocks, the texts between block-level tags. Each block
 and link density, those of the blocks before and after it, and whether it stands inside an article or inside
 a part that serves the site rather than the reader (by tag, class, id or role). Page wrappers are often named
 after what stands beside the text ("no-sidebar"), so names do not count on an element that holds the page's main
-element or its first article; later articles may be comments or teasers and leave the names around them alone. A
-decision tree grown on a small labelled table keeps or drops each block.
+element or its first article; later articles may be comments or teasers and leave the names around them alone.
+Inside an article a name counts only as a whole: "share-buttons" does, "share-prices" does not. A decision tree
+grown on a small labelled table keeps or drops each block.
+
+Broken markup is read as browsers do: a tag lasts to its end whatever it holds, and a script that is never closed
+takes the rest of the page. The time a page takes grows in proportion to its length.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +31,9 @@ from tillpark.llm.frames import read_table
 from tillpark.llm.words import text_groups
 
 #: Elements whose content is never text for a reader.
-UNREAD = "head script style noscript template svg math iframe object select textarea button title"
+UNREAD = "script style noscript template svg iframe object select textarea button title annotation annotation-xml"
+#: Those of them that hold no markup and so last to the end of the page if they are never closed.
+RAW = "script style iframe textarea title"
 #: Elements that part one text block from the next.
 PARTING = (
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -39,6 +47,11 @@ AROUND_NAMES = (
     "cookie cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promotion recommended related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget"
 )
+#: What such names are often joined with; "related-posts" is around an article's text, "related-work" a part of it.
+PLAIN_NAMES = (
+    "area article articles bar block body box button buttons container content form group heading icons inline inner item items "
+    "label link links list module panel post posts section slot stories story text title unit wrap wrapper"
+)
 
 #: Labelled blocks: keep, words, link density, words and density before, words and density after, in an article, around it.
 LABELLED = [
@@ -61,13 +74,15 @@ LABELLED = [
 ]
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""",
-    re.DOTALL | re.IGNORECASE,
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|))*+)(?:>|\Z)|[^<]+|<""",
+    re.DOTALL,
 )
+_UNREAD_END = re.compile(rf"</({UNREAD.replace(' ', '|')})(?=[\s/>])[^>]*(?:>|\Z)", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_PARTING, _MAIN, _AROUND = (frozenset(x.split()) for x in (PARTING, MAIN, AROUND))
+_PARTING, _MAIN, _AROUND, _UNREAD, _RAW = (frozenset(x.split()) for x in (PARTING, MAIN, AROUND, UNREAD, RAW))
 _AROUND_NAMES = frozenset(AROUND_NAMES.split())
+_IN_ARTICLE = _AROUND_NAMES | set(PLAIN_NAMES.split())
 _WHOLE = _MAIN | {"html", "body"}
 _VOID = frozenset({"hr"})
 
@@ -76,18 +91,48 @@ def _around(tag: str, inside: bool) -> bool:
     return (tag in _AROUND and tag != "form") or (tag == "header" and not inside)
 
 
-def _named(tag: str, attributes: str) -> bool:
+def _named(tag: str, attributes: str, inside: bool) -> bool:
     """Whether an element surrounds the main text unless it turns out to hold it; whole pages can stand in a form."""
     if tag == "form":
         return True
     found = _NAMES.findall(attributes) if attributes and tag not in _WHOLE else ()
-    return any(word in _AROUND_NAMES for names in found for word in re.split(r"[^a-z]+", "".join(names).lower()))
-
-
-def _marks(mark: list | None) -> Iterator[list]:
-    while mark:
-        yield mark
+    for name in " ".join("".join(names) for names in found).lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words & _AROUND_NAMES and (not inside or words <= _IN_ARTICLE):
+            return True
+    return False
+
+
+def _counts(mark: list | None) -> bool:
+    """Whether the name of an open element, or of one around it, counts; each element remembers the answer."""
+    path = []
+    while mark and mark[2] is None:
+        path.append(mark)
         mark = mark[1]
+    answer = bool(mark and mark[2])
+    for mark in reversed(path):
+        answer = mark[2] = mark[0] or answer
+    return answer
+
+
+def _tokens(page: str) -> Iterator[re.Match]:
+    """Tags, comments and the texts between them, without elements that are not read."""
+    ends = defaultdict(list)
+    for end in _UNREAD_END.finditer(page):
+        ends[end[1].lower()].append(end.end())
+    at = 0
+    while at < len(page):
+        token = _TOKEN.match(page, at)
+        at = token.end()
+        tag = (token[2] or "").lower()
+        if tag not in _UNREAD:
+            yield token
+        elif not token[1] and not (tag == "svg" and token[3].endswith("/")):
+            later = bisect_left(ends[tag], at + 1)
+            if later < len(ends[tag]):
+                at = ends[tag][later]
+            elif tag in _RAW:
+                return
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
@@ -95,9 +140,20 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     blocks, parts, linked, in_link = [], [], [], False
     opened: list[tuple[str, bool, bool, list | None]] = []
     main = around = False
-    # Open elements with a telling name, innermost first: [whether the name counts, the next one].
+    places = defaultdict(list)
+    # Open elements with a telling name, innermost first: [whether the name counts, the next one, the answer for both].
     mark, met = None, set()
 
+    def enter(tag: str) -> None:
+        places[tag].append(len(opened))
+        opened.append((tag, main, around, mark))
+
+    def leave(at: int) -> None:
+        nonlocal main, around, mark
+        _, main, around, mark = opened[at]
+        while len(opened) > at:
+            places[opened.pop()[0]].pop()
+
     def close() -> None:
         text = " ".join("".join(parts).split())
         if text:
@@ -105,7 +161,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         parts.clear()
         linked.clear()
 
-    for token in _TOKEN.finditer(page):
+    for token in _tokens(page):
         piece = token[0]
         if piece[0] != "<" or piece == "<":
             said = html.unescape(piece)
@@ -113,39 +169,34 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             if in_link:
                 linked.append(said)
             continue
-        tag = (token[3] or "").lower()
+        tag = (token[2] or "").lower()
         if tag == "a":
-            in_link = not token[2]
+            in_link = not token[1]
             linked.append(" ")
         elif tag == "br":
             parts.append(" ")
         elif tag in _PARTING:
             close()
-            if token[2]:
-                at = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
-                if at is not None:
-                    _, main, around, mark = opened[at]
-                    del opened[at:]
-            elif tag == "p" or tag in _VOID:
-                # A paragraph ends where the next block begins, closed or not; only its own names concern it.
-                if opened and opened[-1][0] == "p":
-                    _, main, around, mark = opened.pop()
-                if tag == "p":
-                    opened.append((tag, main, around, mark))
-                    mark = [True, mark] if _named(tag, token[4]) else mark
-            else:
-                if opened and opened[-1][0] == "p":
-                    _, main, around, mark = opened.pop()
-                opened.append((tag, main, around, mark))
-                around = around or _around(tag, main)
-                mark = [True, mark] if _named(tag, token[4]) else mark
-                if tag in _MAIN and tag not in met and not around:
-                    met.add(tag)
-                    for outer in _marks(mark):
-                        outer[0] = False
-                main = main or tag in _MAIN
+            if token[1]:
+                if places[tag]:
+                    leave(places[tag][-1])
+                continue
+            # A paragraph ends where the next block begins, closed or not; only its own names concern it.
+            if opened and opened[-1][0] == "p":
+                leave(len(opened) - 1)
+            if tag in _VOID:
+                continue
+            enter(tag)
+            around = around or _around(tag, main)
+            mark = [True, mark, None] if _named(tag, token[3], main) else mark
+            if tag in _MAIN and tag not in met and not around:
+                met.add(tag)
+                outer = mark
+                while outer:
+                    outer[0], outer = False, outer[1]
+            main = main or tag in _MAIN
     close()
-    return [(*block, main, around or any(m[0] for m in _marks(mark))) for *block, main, around, mark in blocks]
+    return [(*block, main, around or _counts(mark)) for *block, main, around, mark in blocks]
 
 
 def features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:

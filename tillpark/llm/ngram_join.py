@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpark.llm.components import connected_components
-from tillpark.llm.frames import join_rows, keyed_texts, read_table, stored
+from tillpark.llm.frames import join_rows, keyed_texts, read_table, stored, whole_rows
 from tillpark.llm.words import chain, hash_words, mix, text_bytes, text_groups
 
 N = 5
@@ -172,9 +172,9 @@ def keep_one_of_each(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Dat
     groups = similar_groups(keyed_texts(docs), n, percent)
     first = groups.groupBy("group").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
     later = groups.join(first, "group").where(~F.struct("doc_id", "row_key").eqNullSafe(F.col("first"))).select("doc_id", "row_key").distinct()
-    kept = join_rows(docs.withColumn("row_key", F.xxhash64("doc_id", "text")), later, "left_anti")
-    worded = F.regexp_like(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]"))
-    return kept.where(worded).dropDuplicates(["row_key", "doc_id"]).unionByName(kept.where(~worded)).drop("row_key")
+    kept = join_rows(whole_rows(docs), later, "left_anti")
+    worded = F.regexp_like(F.coalesce("row.text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]"))
+    return kept.where(worded).dropDuplicates(["row_key", "doc_id"]).unionByName(kept.where(~worded)).select("row.*")
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:

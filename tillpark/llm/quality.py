@@ -135,14 +135,17 @@ def _sampled(batches):
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> AttentionModel:
     """Fit on at most `sample` labelled documents, picked by a hash of doc_id, and SAMPLE_PASSAGES passages of each.
 
-    `labels` has doc_id and label (0 or 1); rows without either are left out. At least one labelled text is needed.
+    `labels` has doc_id and label (0 or 1); rows without either are left out. Without any labelled text, as in
+    empty tables, the model gives every text 0.5.
     """
     chosen = labels.where("doc_id is not null and label is not null").select("doc_id", "label")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
     rows = texts.mapInArrow(_sampled, "label int, passages binary").toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        undecided = fit(np.zeros((1, FEATURES), np.float32), np.array([0, 1]), np.array([0.5], np.float32), rounds=0)
+        undecided.weights["out"][:] = 0
+        return undecided
     rows = sorted(zip(rows["passages"].to_pylist(), rows["label"].to_pylist()))
     parts = [np.frombuffer(p, np.float32).reshape(-1, FEATURES) for p, _ in rows]
     first = np.concatenate([[0], np.cumsum([len(p) for p in parts])])

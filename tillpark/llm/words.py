@@ -62,22 +62,55 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _word_end(data: np.ndarray, cuts: np.ndarray, at: int) -> int:
+    """Where the word that holds the byte before `at` ends: at white space or with its text."""
+    cut = np.searchsorted(cuts, at, "left")
+    limit = int(cuts[cut]) if cut < len(cuts) else len(data)
+    for piece in range(at, limit, _PIECE):
+        spaces = np.flatnonzero(_IS_SPACE[data[piece : min(piece + _PIECE, limit)]])
+        if len(spaces):
+            return piece + int(spaces[0])
+    return limit
+
+
+def _last_start(data: np.ndarray, cuts: np.ndarray, at: int, stop: int) -> int:
+    """Where the last word before `stop` begins, `at` at the earliest."""
+    spaces = np.flatnonzero(_IS_SPACE[data[at:stop]])
+    cut = np.searchsorted(cuts, stop, "left")
+    return max(at, at + int(spaces[-1]) + 1 if len(spaces) else at, int(cuts[cut - 1]) if cut else at)
+
+
+def _long_hash(word: np.ndarray, lower: bool) -> np.ndarray:
+    total = 0
+    for at in range(0, len(word), _PIECE):
+        piece = word[at : at + _PIECE]
+        part = (_BYTE[_LOWER[piece] if lower else piece] * _UP[: len(piece)]).sum(dtype=_U)
+        total += int(part) * pow(_BASE, at, 1 << 64)
+    return mix(np.array([total % (1 << 64)], _U))
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Split texts into words and hash each; lower: A-Z count as a-z. Works through the bytes in bounded pieces."""
+    """Split texts into words and hash each; lower: A-Z count as a-z.
+
+    Works through the bytes in bounded pieces; a word longer than two of them is hashed piece by piece.
+    """
     hashes, begins, ends = [], [], []
     at, size = 0, len(data)
     cuts = offsets[1:-1]
     while at < size:
         stop = min(at + _PIECE, size)
         if stop < size and not _IS_SPACE[data[stop - 1]]:
-            ahead = np.flatnonzero(_IS_SPACE[data[stop : stop + _PIECE]])
-            inner = cuts[np.searchsorted(cuts, at, "right") : np.searchsorted(cuts, stop, "right")]
-            if len(ahead):
-                stop += int(ahead[0])
-            elif len(inner):
-                stop = int(inner[-1])
-            else:
-                stop = min(stop + _PIECE, size)
+            close = _word_end(data, cuts, stop)
+            if close - at > 2 * _PIECE:
+                start = _last_start(data, cuts, at, stop)
+                if start == at:
+                    hashes.append(_long_hash(data[at:close], lower))
+                    begins.append(np.array([at]))
+                    ends.append(np.array([close]))
+                    at = close
+                    continue
+                close = start
+            stop = close
         piece = data[at:stop]
         solid = ~_IS_SPACE[piece]
         edge = np.zeros(len(piece) + 1, bool)
