@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from tillpark.llm.line_dedup import remove_repeated_lines, text_lines
+from tillpark.llm.frames import keyed_texts
+from tillpark.llm.line_dedup import line_chunks, remove_repeated_lines, text_lines
 
 
 def made_up_texts():
@@ -48,17 +49,32 @@ def test_single_lines_and_first_copies_stay(spark):
     assert left_of(spark, texts) == ["title\n\none", "title\n\ntwo\n\n\nthree", "a\na", "\nfour"]
 
 
+def test_every_pair_still_stands_somewhere(spark):
+    assert left_of(spark, ["A\nB", "A\nB\nC", "x\nB\nC\ny"]) == ["A\nB", "B\nC", "x\ny"]
+
+
+def test_chunks_shift_with_their_passage(spark):
+    body = [f"line {i}" for i in range(400)]
+    docs = spark.createDataFrame([(1, "\n".join(body)), (2, "\n".join(["new", "", *body]))], "doc_id long, text string")
+    chunks = line_chunks(keyed_texts(docs)).where("hash is not null")
+    both = chunks.groupBy("hash").agg(F.count_distinct("doc_id").alias("docs"))
+    assert both.where("docs = 2").count() > 40 and both.where("docs = 1").count() <= 2
+
+
 def test_only_the_first_copy_stays(spark):
     texts = made_up_texts()
-    first, want = {}, []
+    first, gone, stays = {}, set(), set()
     for doc, text in enumerate(texts):
-        lines, gone = (text or "").split("\n"), set()
+        lines = (text or "").split("\n")
         said = [i for i, line in enumerate(lines) if line.strip()]
         for begin, end in zip(said, said[1:]):
-            at, stop = first.setdefault((lines[begin], lines[end]), ((doc, begin), end))
-            if at != (doc, begin):
-                gone.update(range(max(begin, stop + 1) if at[0] == doc else begin, end + 1))
-        want.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+            places = {(doc, i) for i in range(begin, end + 1)}
+            if (lines[begin], lines[end]) in first:
+                gone |= places
+                stays |= first[lines[begin], lines[end]]
+            else:
+                first[lines[begin], lines[end]] = places
+    want = ["\n".join(line for i, line in enumerate((text or "").split("\n")) if (doc, i) not in gone - stays) for doc, text in enumerate(texts)]
     rows = [(i, t, "a", "b", "c") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, place string, hash string, gone string")
     got = remove_repeated_lines(docs.repartition(4)).orderBy("doc_id").collect()
