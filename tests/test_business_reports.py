@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import hashlib
 import hmac
+import math
+import random
 from collections import Counter
 from decimal import Decimal
 from itertools import combinations
@@ -77,6 +79,26 @@ def test_products_bought_together_against_counting_pairs(spark):
     rows_equal(found.collect(), want)
 
 
+def test_combos_against_counting_every_set(spark):
+    rng = random.Random(4)
+    baskets = [rng.sample("abcdefg", rng.randint(1, 6)) for _ in range(60)]
+    lines = [(n, p, "s" if p < "e" else "t") for n, basket in enumerate(baskets) for p in basket * rng.randint(1, 2)]
+    lines += [(61, None, "s"), (62, "a", None), (63, "a", "t"), (63, "b", "s"), (63, "c", "s")]
+    tickets: dict[int, set] = {}
+    for ticket, product, section in lines:
+        if product and section:
+            tickets.setdefault(ticket, set()).add((product, section))
+    single = Counter(p for basket in tickets.values() for p in basket)
+    sets = Counter(s for basket in tickets.values() for size in range(3, 8) for s in combinations(sorted(basket), size))
+    items = spark.createDataFrame(lines, "id long, producto string, seccion string")
+    for one_in, fewest in ((10_000, 3), (10, 7)):
+        found = {tuple(tuple(p) for p in r.productos): (r.tickets, r.lift) for r in customers.product_combos(items, one_in=one_in).collect()}
+        assert {s: n for s, (n, _) in found.items()} == {s: n for s, n in sets.items() if n >= fewest}
+        for s, (n, lift) in found.items():
+            assert math.isclose(lift, n / len(tickets) / math.prod(single[p] / len(tickets) for p in s))
+    assert customers.product_combos(items.limit(0)).collect() == []
+
+
 def test_forecast_beats_repeating_the_last_same_weekday(spark, sf001):
     units = forecast.units_per_day(q.items(spark, sf001))
     rows = forecast.backtest(units).collect()

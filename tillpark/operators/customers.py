@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,3 +72,36 @@ def bought_together(items: DataFrame) -> DataFrame:
             (F.col("tickets").cast("double") * everything / chance).alias("lift"),
         )
     )
+
+
+def product_combos(items: DataFrame, least: int = 3, one_in: int = 10_000) -> DataFrame:
+    """Sets of three or more products that stand together on at least `least` tickets and one in `one_in` of all.
+
+    Frequent-pattern trees find sets of any size: each task grows the sets that end in its own products, so no
+    task needs all tickets and no set is formed that is too rare. lift compares the tickets that hold a set with
+    the number to be expected if its products were bought independently. No tickets give no sets.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
+    baskets = (
+        items.where("producto is not null and seccion is not null")
+        .groupBy("id")
+        .agg(F.collect_set(F.struct("producto", "seccion")).alias("products"))
+        .select("products")
+        .checkpoint()
+    )
+    sizes = baskets.agg(F.count("*").alias("all"), F.count_if(F.size("products") > 2).alias("large")).first()
+    fewest = max(least, -(-sizes["all"] // one_in))
+    # The support is a share; half a ticket less keeps its rounding from moving the limit.
+    trees = FPGrowth(itemsCol="products", minSupport=min(1.0, (fewest - 0.5) / max(1, sizes["large"])))
+    sets = trees.fit(baskets.where(F.size("products") > 2)).freqItemsets.where((F.size("items") > 2) & (F.col("freq") >= fewest))
+    single = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("sold"))
+    tickets = F.lit(float(sizes["all"]))
+    chance = F.aggregate(F.array_sort(F.collect_list("sold")), tickets, lambda total, sold: total * sold / tickets)
+    return (
+        sets.select(F.array_sort("items").alias("productos"), F.col("freq").alias("tickets"))
+        .select("*", F.explode("productos").alias("product"))
+        .join(single, "product")
+        .groupBy("productos", "tickets")
+        .agg(chance.alias("chance"))
+        .select("productos", "tickets", (F.col("tickets") / F.col("chance")).alias("lift"))
+    )

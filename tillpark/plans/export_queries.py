@@ -345,6 +345,10 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return customers.bought_together(items(spark, folder))
 
 
+def product_combos(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.product_combos(items(spark, folder))
+
+
 def demand_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the forecast for the coming 28 days; return how one made 28 trading dates ago turned out."""
     daily = forecast.units_per_day(items(spark, folder))
