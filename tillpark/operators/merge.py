@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 from tillpark.operators.summaries import daily_summary
 
 
+def ticket_ids(rows: DataFrame) -> DataFrame:
+    """The distinct ticket ids of ``rows``, to be joined by a sort-merge join.
+
+    Stored ids are packed so well that millions of them look small enough to broadcast, which would fill the driver.
+    """
+    return rows.select("id").distinct().hint("merge")
+
+
 def one_row_per_id(transactions: DataFrame) -> DataFrame:
     """Keep one row per ticket id, choosing the same row on every run.
 
@@ -39,14 +47,13 @@ def upsert_transactions(target: DataFrame, latest: DataFrame) -> DataFrame:
     ``latest`` is the later export after ``one_row_per_id``; it is read twice, so
     store it first.
     """
-    kept = target.join(latest.select("id"), "id", "left_anti")
+    kept = target.join(latest.select("id").hint("merge"), "id", "left_anti")
     return kept.unionByName(latest)
 
 
 def replace_ticket_lines(target: DataFrame, later: DataFrame) -> DataFrame:
     """Replace all lines of every ticket the later export carries; repeats stay."""
-    later_ids = later.select("id").distinct()
-    kept = target.join(later_ids, "id", "left_anti")
+    kept = target.join(ticket_ids(later), "id", "left_anti")
     return kept.unionByName(later)
 
 
@@ -56,7 +63,7 @@ def touched_dates(target: DataFrame, later: DataFrame) -> DataFrame:
     The later tickets' own dates, plus the dates of target rows they replace (a
     corrected ticket may have moved to another day).
     """
-    replaced = target.join(later.select("id").distinct(), "id", "left_semi").select("fecha")
+    replaced = target.join(ticket_ids(later), "id", "left_semi").select("fecha")
     return later.select("fecha").unionByName(replaced).distinct()
 
 

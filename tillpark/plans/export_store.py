@@ -67,7 +67,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def _last_rows(exported: DataFrame) -> DataFrame:
     """Of each ticket id the rows of the last export that has any; repeats within that export stay."""
     last = exported.groupBy("id").agg(F.max(_EXPORT).alias(_EXPORT))
-    return exported.join(last, ["id", _EXPORT]).select(*[c for c in exported.columns if c != _EXPORT])
+    return exported.join(last.hint("merge"), ["id", _EXPORT]).select(*[c for c in exported.columns if c != _EXPORT])
 
 
 def _blocks(df: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def refresh(spark: SparkSession, root: str, exports: Iterable[tuple[str, DataFra
         part = F.col(_EXPORT).cast("string")
         versions[stored] = tables.write_version(rows, f"{root}/{stored}", part, parts, record.versions.get(stored, 0))
         latest = _last_rows(tables.read_current(spark, f"{root}/{stored}", parts, versions[stored]))
-        changes[table] = latest.select("id").distinct(), latest
+        changes[table] = merge.ticket_ids(latest), latest
     _change(spark, root, replace(record, versions=versions, applied=record.applied | numbers), changes)
     return list(numbers)
 
