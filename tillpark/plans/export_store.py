@@ -167,7 +167,7 @@ def withdraw(spark: SparkSession, root: str, name: str) -> bool:
     others = {str(n) for n in record.applied.values() if n != number}
     changes = {}
     for table, stored in EXPORTED.items():
-        ids = open_table(spark, root, stored, {str(number)}, record).select("id").distinct()
+        ids = merge.ticket_ids(open_table(spark, root, stored, {str(number)}, record))
         remaining = open_table(spark, root, stored, others, record).join(ids, "id", "left_semi")
         changes[table] = ids, _last_rows(remaining)
     applied = {n: i for n, i in record.applied.items() if n != name}
