@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The first day-first date and the first hour:minute anywhere in the text.
 DATE_PATTERN = "[0-9]{2}/[0-9]{2}/[0-9]{4}"
 TIME_PATTERN = "[0-9]{2}:[0-9]{2}"
-DATE_FORMAT = "dd/MM/yyyy"
+FIRST_DATE = "(?s)^.*?([0-9]{2})/([0-9]{2})/([0-9]{4}).*$"
 
 # Full English calendar names, January first and Monday first.
 MONTH_NAMES = (
@@ -34,20 +34,16 @@ def sale_date(opened_at: Column, *, required: bool) -> Column:
     An impossible date (31/02/2024) stops the job.  With ``required`` a text with
     no date at all stops it too; otherwise it gives NULL.
     """
-    text = F.regexp_substr(opened_at, F.lit(DATE_PATTERN))
-    parsed = F.try_to_date(text, DATE_FORMAT)
-    checked = F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("impossible sale date in opened-at text: "), opened_at)),
+    found = opened_at.rlike(DATE_PATTERN)
+    # The date is read as ISO text, which costs far less than a parse by format.
+    parsed = F.when(found, F.regexp_replace(opened_at, FIRST_DATE, "$3-$2-$1").try_cast("date"))
+    impossible = F.raise_error(F.concat(F.lit("impossible sale date in opened-at text: "), opened_at))
+    missing = (
+        F.raise_error(F.concat(F.lit("no dd/MM/yyyy date in opened-at text: "), F.coalesce(opened_at, F.lit("NULL"))))
+        if required
+        else F.lit(None)
     )
-    if required:
-        checked = checked.when(
-            text.isNull(),
-            F.raise_error(
-                F.concat(F.lit("no dd/MM/yyyy date in opened-at text: "), F.coalesce(opened_at, F.lit("NULL")))
-            ),
-        )
-    return checked.otherwise(parsed)
+    return F.coalesce(parsed, F.when(found, impossible).otherwise(missing).cast("date"))
 
 
 def sale_hour(opened_at: Column) -> Column:
@@ -56,13 +52,11 @@ def sale_hour(opened_at: Column) -> Column:
     ``9:05:33`` matches as ``05:33``, so its hour is 5.  An hour above 23 or a
     minute above 59 stops the job.
     """
-    text = F.regexp_substr(opened_at, F.lit(TIME_PATTERN))
-    hour = F.substring(text, 1, 2).cast("int")
-    minute = F.substring(text, 4, 2).cast("int")
+    text = F.regexp_extract(opened_at, TIME_PATTERN, 0)
     return F.when(
-        (hour > 23) | (minute > 59),
+        (text >= "24") | (F.substring(text, 4, 1) >= "6"),
         F.raise_error(F.concat(F.lit("impossible sale time in opened-at text: "), opened_at)),
-    ).otherwise(hour)
+    ).otherwise(F.substring(text, 1, 2).try_cast("int"))
 
 
 # element_at on a literal array does not return NULL for a NULL index at run
