@@ -28,3 +28,8 @@ def test_ticket_numbers_are_not_broadcast(spark):
     for merged in (merge.replace_ticket_lines(lines, later), merge.upsert_transactions(lines, later), merge.touched_dates(lines, later)):
         assert "Broadcast" not in plan(merged)
     assert merge.replace_ticket_lines(lines, later).count() == 20
+
+
+def test_price_history_reads_the_lines_once(spark, tmp_folder):
+    sold(spark, [(1, None, 2024, 1, "s", "p", 5, 5)]).write.parquet(f"{tmp_folder}/lines")
+    assert "FileScan" not in plan(prices.price_changes(spark.read.parquet(f"{tmp_folder}/lines")))

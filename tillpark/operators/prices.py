@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpark.functions import MONEY_SUM
+from tillpark.session import ensure_checkpoint_dir
 
 _PRODUCT = ["producto", "seccion"]
 
@@ -32,13 +33,16 @@ def price_changes(items: DataFrame) -> DataFrame:
     """One row per product and period of one price, with the units sold and the trading dates in it.
 
     The last period of a product has no end; it counts trading dates up to the last one of any product.
+    The daily prices (one row per product and day) are checkpointed, so the lines are read once.
     """
+    ensure_checkpoint_dir(items.sparkSession)
+    sold = daily_prices(items).checkpoint()
     # One row per trading date of the chain, numbered in order.
-    dates = _priced(items).select("fecha").distinct().select("fecha", F.row_number().over(Window.orderBy("fecha")).alias("dia"))
+    dates = sold.select("fecha").distinct().select("fecha", F.row_number().over(Window.orderBy("fecha")).alias("dia"))
     after_last = dates.agg(F.max("dia") + 1).scalar()
     by_date = Window.partitionBy(*_PRODUCT).orderBy("fecha")
     before = F.lag("precio").over(by_date)
-    days = daily_prices(items).withColumn("nuevo", (~before.eqNullSafe(F.col("precio"))).cast("int"))
+    days = sold.withColumn("nuevo", (~before.eqNullSafe(F.col("precio"))).cast("int"))
     periods = (
         days.withColumn("periodo", F.sum("nuevo").over(by_date))
         .groupBy(*_PRODUCT, "periodo")
