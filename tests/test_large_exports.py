@@ -33,3 +33,14 @@ def test_ticket_numbers_are_not_broadcast(spark):
 def test_price_history_reads_the_lines_once(spark, tmp_folder):
     sold(spark, [(1, None, 2024, 1, "s", "p", 5, 5)]).write.parquet(f"{tmp_folder}/lines")
     assert "FileScan" not in plan(prices.price_changes(spark.read.parquet(f"{tmp_folder}/lines")))
+
+
+def test_rows_are_numbered_without_moving_them(spark, tmp_folder):
+    spark.range(100).repartition(3).write.parquet(f"{tmp_folder}/rows")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = exports.with_file_position(spark.read.parquet(f"{tmp_folder}/rows"))
+        assert "BroadcastHashJoin" in plan(numbered)
+        assert sorted(r._pos for r in numbered.collect()) == list(range(100))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -56,8 +56,8 @@ def with_file_position(df: DataFrame, name: str = "_pos") -> DataFrame:
     """Add each row's position in export order: files by path, then row within file.
 
     ``df`` must be a Parquet scan (the position comes from the file metadata).
-    Per-file row counts (one row per file) give each file's offset; adaptive
-    execution broadcasts that small table when it is small enough.
+    Per-file row counts (one row per file) give each file's offset; they are
+    broadcast, so the rows themselves are not shuffled.
     """
     located = df.select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
@@ -68,7 +68,7 @@ def with_file_position(df: DataFrame, name: str = "_pos") -> DataFrame:
         .select("_file", F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
     )
     return (
-        located.join(offsets, "_file")
+        located.join(F.broadcast(offsets), "_file")
         .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_row"))
         .drop("_file", "_row", "_off")
     )
