@@ -44,3 +44,11 @@ def test_rows_are_numbered_without_moving_them(spark, tmp_folder):
         assert sorted(r._pos for r in numbered.collect()) == list(range(100))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_staging_files_are_bounded(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(staging_csv, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).coalesce(1)
+    staging_csv.write_staging_csv(rows, f"{tmp_folder}/staged")
+    assert len(glob.glob(f"{tmp_folder}/staged/*.csv")) == 4
+    assert staging_csv.read_staging_csv(spark, f"{tmp_folder}/staged", rows.schema).count() == 35
