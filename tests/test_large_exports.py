@@ -52,3 +52,13 @@ def test_staging_files_are_bounded(spark, tmp_folder, monkeypatch):
     staging_csv.write_staging_csv(rows, f"{tmp_folder}/staged")
     assert len(glob.glob(f"{tmp_folder}/staged/*.csv")) == 4
     assert staging_csv.read_staging_csv(spark, f"{tmp_folder}/staged", rows.schema).count() == 35
+
+
+def test_subtotals_multiply_products_not_lines(spark):
+    rows = [(1, None, 2024, 1, "s", "p", 5, 5), (1, None, 2024, 1, "s", "q", 5, 5), (1, None, 2024, 2, "s", "p", 5, 5), (None, None, 2024, 1, None, "p", 5, 5)]
+    report = management.revenue_subtotals(sold(spark, rows))
+    assert "HashAggregate" in plan(report).split("Expand", 1)[1]
+    got = {(r.nivel, r.month, r.seccion, r.producto): (r.lineas, r.tickets) for r in report.collect()}
+    assert got["total", None, None, None] == (4, 1)
+    assert got["mes", 1, None, None] == (3, 1) and got["seccion", 1, "s", None] == (2, 1) and got["seccion", 1, None, None] == (1, 0)
+    assert got["producto", 2, "s", "p"] == (1, 1)

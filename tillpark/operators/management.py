@@ -17,15 +17,30 @@ def revenue_subtotals(items: DataFrame) -> DataFrame:
 
     ``nivel`` names the level; columns below it are null.  Lines without a date or section are groups of their own.
     """
-    levels = {"total": [], "mes": ["year", "month"], "seccion": ["year", "month", "seccion"], "producto": ["year", "month", "seccion", "producto"]}
-    keys = levels["producto"]
+    keys = ["year", "month", "seccion", "producto"]
+    levels = {"total": 0, "mes": 2, "seccion": 3, "producto": 4}
+    per_ticket = items.groupBy(*keys, "id").agg(F.sum("revenue").alias("ingresos"), F.count(F.lit(1)).alias("lineas"))
+    # A ticket's rows in key order: it counts in a subtotal at the first row it has there.
+    in_order = Window.partitionBy("id").orderBy(*keys)
+    first = {
+        f"new_{name}": ~F.lag(F.struct(F.lit(1), *keys[:n])).over(in_order).eqNullSafe(F.struct(F.lit(1), *keys[:n])) for name, n in levels.items()
+    }
+    products = (
+        per_ticket.withColumns(first)
+        .groupBy(*keys)
+        .agg(
+            F.sum("ingresos").alias("ingresos"),
+            F.sum("lineas").alias("lineas"),
+            *(F.count_if(F.col(name) & F.col("id").isNotNull()).alias(name) for name in first),
+        )
+    )
     # Each column left out of a level sets its bit, the last column's being the lowest.
-    level = F.element_at(F.create_map(*(F.lit(x) for name, cols in levels.items() for x in (2 ** (4 - len(cols)) - 1, name))), F.grouping_id().cast("int"))
-    return items.groupingSets(list(levels.values()), *keys).agg(
-        level.alias("nivel"),
-        F.sum("revenue").cast(MONEY_SUM).alias("ingresos"),
-        F.count(F.lit(1)).alias("lineas"),
-        F.count_distinct("id").alias("tickets"),
+    by_bits = lambda value: F.element_at(F.create_map(*(x for name, n in levels.items() for x in (F.lit(2 ** (4 - n) - 1), value(name)))), F.grouping_id().cast("int"))
+    return products.groupingSets([keys[:n] for n in levels.values()], *keys).agg(
+        by_bits(F.lit).alias("nivel"),
+        F.sum("ingresos").cast(MONEY_SUM).alias("ingresos"),
+        F.sum("lineas").alias("lineas"),
+        by_bits(lambda name: F.sum(f"new_{name}")).alias("tickets"),
     ).select("nivel", *keys, "ingresos", "lineas", "tickets")
 
 
