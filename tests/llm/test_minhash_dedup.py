@@ -7,7 +7,8 @@ import re
 
 import numpy as np
 
-from tillpark.llm.minhash_dedup import bin_minima, near_duplicates
+from tillpark.llm import minhash_dedup
+from tillpark.llm.minhash_dedup import bin_minima, near_duplicates, parities
 
 SCHEMA = "doc_id long, text string, set_id string"
 
@@ -67,3 +68,35 @@ def test_equal_bins_estimate_the_similarity():
             least = bin_minima(row, np.concatenate([a, b]), 2, 125)
             alike.append((least[0] == least[1]).mean())
         assert abs(np.mean(alike) - shared / (shared + 2 * own)) < 0.05
+
+
+def test_edited_copies_that_are_not_alike_enough_are_not_compared(spark, monkeypatch):
+    draw = random.Random(5)
+    text = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(text))]
+    for i in range(1, 81):
+        edited = list(text)
+        for at in draw.sample(range(10), 4 if i % 8 else 1):
+            edited[15 * at] = f"own{i}-{at}"
+        rows.append((i, " ".join(edited)))
+    compared, stored = [], minhash_dedup.stored
+
+    def counted(df, label):
+        table = stored(df, label)
+        if label == "compared-pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(minhash_dedup, "stored", counted)
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA).repartition(4)
+    assert sorted(map(tuple, near_duplicates(table, percent=90).collect())) == plain(rows, 5, 90)
+    assert sum(compared) < 4 * len(rows)
+
+
+def test_parities_never_exceed_the_difference():
+    draw = np.random.default_rng(4)
+    for shared, own in ((5, 1), (140, 12), (3000, 900)):
+        grams = draw.integers(0, 1 << 63, shared + 2 * own, np.uint64)
+        a, b = grams[: shared + own], np.concatenate([grams[:shared], grams[shared + own :]])
+        odd = parities(np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a, b]), 2)
+        assert 0 < np.bitwise_count(odd[0] ^ odd[1]).sum() <= 2 * own

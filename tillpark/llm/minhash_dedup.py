@@ -11,7 +11,9 @@ edited copies that is the least edited one. Buckets whose sets do not hang toget
 then eight, then 64 at a time, until every pair in them either hangs together or has been compared.
 
 Links count only after both whole sets have been compared. How alike a set can be to one that it does not hang together
-with is bounded by the n-grams that any such set has; that spares heavily edited copies most comparisons.
+with is bounded by the n-grams that any such set has. Edited copies of one text that are not alike enough are told apart
+by parities: each n-gram of a set flips one bit of a row of bits, so two sets differ in at least as many n-grams as their
+rows differ in bits. Neither bound drops a link.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ PERCENT = 85
 BANDS = 25
 BAND_BINS = 5
 MOST_CENTRES = 64
+#: Numbers of 64 bits that hold a set's parities. The fewer n-grams a set has for each bit, the closer the bound.
+PARITIES = 32
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -99,6 +103,22 @@ def _own_ngrams(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Record
             yield pa.record_batch({"set_id": batch.column("set_id").take(pa.array(row)), "gram": pa.array(gram.view(np.int64))})
 
 
+def parities(row: np.ndarray, gram: np.ndarray, rows: int) -> np.ndarray:
+    """Which bits are flipped an odd number of times when each n-gram of a row flips one: rows x PARITIES numbers."""
+    bit = mix(gram + _STEP)
+    out = np.zeros((rows, PARITIES), _U)
+    np.bitwise_xor.at(out, (row, (bit >> _U(6)) % _U(PARITIES)), _U(1) << (bit & _U(63)))
+    return out
+
+
+def _set_parities(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in text_groups(whole):
+            odd = parities(*distinct_ngrams(batch.column("text"), n), batch.num_rows)
+            first = np.arange(0, odd.size + 1, PARITIES, dtype=np.int32)
+            yield pa.record_batch({"set_id": batch.column("set_id"), "odd": pa.ListArray.from_arrays(first, pa.array(odd.ravel().view(np.int64)))})
+
+
 def _most_shared(sets: DataFrame, texts: DataFrame, n: int) -> DataFrame:
     """(set_id, most): how many n-grams of each of the given sets stand in a set that does not hang together with it too."""
     grams = texts.join(sets, "set_id").select("set_id", "text").mapInArrow(lambda rows: _own_ngrams(rows, n), "set_id long, gram long")
@@ -113,6 +133,13 @@ def _may_link(percent: int, other: Column) -> Column:
     return (F.col("component") != other["component"]) & (100 * shared >= percent * (F.col("size") + other["size"] - shared))
 
 
+def _few_differences(percent: int, other: Column) -> Column:
+    """Whether the parities of a set and `other` leave room for a link."""
+    flipped = F.zip_with("odd", other["odd"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(flipped, F.lit(0), lambda total, x: total + x)
+    return (100 + percent) * differ <= (100 - percent) * (F.col("size") + other["size"])
+
+
 def _pair(other: str) -> list[Column]:
     return [F.greatest("set_id", f"{other}.set_id").alias("a"), F.least("set_id", f"{other}.set_id").alias("b")]
 
@@ -125,20 +152,21 @@ def _first_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return met.select(*_pair("centre")).distinct()
 
 
-def _met(entries: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+def _met(entries: DataFrame, centres: DataFrame, odd: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of a set and a centre of its bucket that may link and do not hang together yet."""
-    partners = F.filter("centres", lambda centre: _may_link(percent, centre))
-    return entries.join(centres, "bucket").select("set_id", F.explode(partners).alias("centre")).select(*_pair("centre")).distinct()
+    partners = F.filter("centres", lambda centre: _may_link(percent, centre) & _few_differences(percent, centre))
+    return entries.join(odd, "set_id").join(centres, "bucket").select("set_id", F.explode(partners).alias("centre")).select(*_pair("centre")).distinct()
 
 
-def _centres(entries: DataFrame, order: list) -> DataFrame:
-    """Per bucket the sets that come last in each of the given orders; sets without any link come after the others.
+def _centres(entries: DataFrame, odd: DataFrame, order: list) -> DataFrame:
+    """Per bucket the sets that come last in each of the given orders, with parities; sets without any link come after the others.
 
     A large component in a bucket is then met by the few sets outside it, rather than each of its members by those.
     """
     found = [F.max(F.struct("alone", by.alias("by"), *_NODE)).alias(f"c{i}") for i, by in enumerate(order)]
     bare = [F.struct(*(F.col(f"c{i}.{c}").alias(c) for c in _NODE)) for i in range(len(order))]
-    return stored(entries.groupBy("bucket").agg(*found).select("bucket", F.array_distinct(F.array(*bare)).alias("centres")), "centres")
+    chosen = entries.groupBy("bucket").agg(*found).select("bucket", F.inline(F.array_distinct(F.array(*bare))))
+    return stored(chosen.join(odd, "set_id").groupBy("bucket").agg(F.collect_list(F.struct(*_NODE, "odd")).alias("centres")), "centres")
 
 
 def _open(entries: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -175,7 +203,7 @@ def duplicate_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Dat
         "compared-pairs",
     )
     result = compared = compare(_first_pairs(entries, percent))
-    turn, order = 0, [F.col("met_by")]
+    turn, order, odd = 0, [F.col("met_by")], None
     while True:
         if not result.where("alike").isEmpty():
             groups = connected_components(compared.where("alike")).toDF("id", "now")
@@ -184,8 +212,11 @@ def duplicate_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Dat
         entries = _open(entries, texts, n, percent)
         if entries.isEmpty():
             break
-        centres = _centres(entries, order)
-        result = compare(_met(entries, centres, percent).join(compared, ["a", "b"], "left_anti"))
+        if odd is None:  # later turns have no other sets
+            left = texts.join(entries.select("set_id").distinct(), "set_id").select("set_id", "text")
+            odd = stored(left.mapInArrow(lambda rows: _set_parities(rows, n), "set_id long, odd array<long>"), "set-parities")
+        centres = _centres(entries, odd, order)
+        result = compare(_met(entries, centres, odd, percent).join(compared, ["a", "b"], "left_anti"))
         compared = compared.unionByName(result)
         used = centres.select("bucket", F.transform("centres", lambda c: c["set_id"]).alias("used"))
         entries = entries.join(used, "bucket").where(~F.array_contains("used", F.col("set_id"))).drop("used")
