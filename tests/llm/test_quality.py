@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 
 from tillpark.llm.quality import FEATURES, encode_passages, quality_classifier, quality_score, train_quality
@@ -13,6 +15,15 @@ def test_passages_cover_whole_texts():
     assert first.tolist() == [0, 1, 2, 3, 5, 6, 69] and rows.shape == (69, FEATURES) and not rows[:2].any()
 
 
+def test_memory_of_a_long_text_stays_near_its_size():
+    text = pa.array([("x" * 199 + " ") * 40000])
+    tracemalloc.start()
+    encode_passages(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * 200 * 40000
+
+
 def test_finds_one_bad_passage(spark):
     good = "plain words make up this quiet text and go on for some time without any noise at all. "
     bad = "BUY!! NOW!! $$$ ### WIN!! "

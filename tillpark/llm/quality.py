@@ -22,6 +22,9 @@ from tillpark.llm.words import hash_words, text_bytes, text_groups
 PASSAGE_WORDS = 32
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_PASSAGES = 128
+#: Bytes of text encoded at a time. Each takes some hundred bytes of memory meanwhile.
+_ENCODED = 1 << 20
+_PIECE = 1 << 18
 _CODES, _GATES, _ROUNDS, _RATE, _DECAY = 24, 12, 250, 0.02, 1e-4
 
 #: Byte groups: each ASCII sign by itself, then digits, capitals, small letters, white space, other bytes.
@@ -46,10 +49,14 @@ def encode_passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     total = int(first[-1])
     out = np.zeros((total, FEATURES), np.float32)
     if len(text):
-        # Bytes before the first word of a passage belong to the passage before it, or to the first one.
-        begins = np.searchsorted(words.begin, np.arange(len(data)), "right") - 1
-        owner = np.maximum(passage[np.maximum(begins, 0)], first[np.searchsorted(offsets, np.arange(len(data)), "right") - 1])
-        shares = np.bincount(owner * _GROUPS + _GROUP[data], minlength=total * _GROUPS).reshape(total, _GROUPS)
+        shares = np.zeros((total, _GROUPS), np.int64)
+        for at in range(0, len(data), _PIECE):
+            place = np.arange(at, min(at + _PIECE, len(data)))
+            # Bytes before the first word of a passage belong to the passage before it, or to the first one.
+            begins = np.searchsorted(words.begin, place, "right") - 1
+            owner = np.maximum(passage[np.maximum(begins, 0)], first[np.searchsorted(offsets, place, "right") - 1])
+            low, high = owner[0], owner[-1] + 1
+            shares[low:high] += np.bincount((owner - low) * _GROUPS + _GROUP[data[place]], minlength=(high - low) * _GROUPS).reshape(-1, _GROUPS)
         out[:, :_GROUPS] = np.sqrt(shares / np.maximum(1, shares.sum(1, keepdims=True)))
         size = np.bincount(passage, minlength=total)
         order = np.lexsort((words.hashes, passage))
@@ -126,7 +133,7 @@ def fit(passages: np.ndarray, first: np.ndarray, labels: np.ndarray, rounds: int
 def _sampled(batches):
     """Encoded passages of the sampled documents; of a long one, SAMPLE_PASSAGES at even distances."""
     for whole in batches:
-        for batch in text_groups(whole):
+        for batch in text_groups(whole, most=_ENCODED):
             rows, first = encode_passages(batch.column("text"))
             kept = [rows[a:b][np.linspace(0, b - a - 1, min(b - a, SAMPLE_PASSAGES)).astype(int)].tobytes() for a, b in zip(first, first[1:])]
             yield pa.record_batch({"label": batch.column("label").cast(pa.int32()), "passages": pa.array(kept, pa.binary())})
@@ -158,7 +165,7 @@ def quality_score(model: AttentionModel) -> Callable[[Column | str], Column]:
     def score(texts: pa.Array) -> pa.Array:
         found = [
             model.scores(*encode_passages(group.column("text")))
-            for group in text_groups(pa.record_batch({"text": texts}))
+            for group in text_groups(pa.record_batch({"text": texts}), most=_ENCODED)
         ]
         return pa.array(np.concatenate(found) if found else np.zeros(0), pa.float64())
 
