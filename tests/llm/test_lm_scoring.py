@@ -8,8 +8,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from tillpark.llm.lm_scoring import group_telling, lm_scoring, logs_without_own, score_documents, trie_levels, trie_logs
+from tillpark.llm.lm_scoring import RUN_MASK, group_telling, lm_scoring, logs_without_own, score_documents, trie_levels, trie_logs
+from tillpark.llm.words import hash_words, text_bytes
 
 
 def tokens(text):
@@ -75,6 +77,61 @@ def test_training_documents_are_scored_by_what_others_say(spark):
         assert abs(trained[40] / unseen[40] - 1) < 0.05
 
 
+def plain_runs(text):
+    """The text's words and end mark (None), cut after words whose hash ends in zeros."""
+    runs, hashes = [[]], hash_words(*text_bytes(pa.array([text])), lower=True).hashes
+    for word, code in zip(tokens(text), [*hashes.tolist(), 1]):
+        runs[-1].append(word)
+        if code & RUN_MASK == 0:
+            runs.append([])
+    return [tuple(run) for run in runs]
+
+
+def plain_trie(words):
+    """Chance of a byte after the five bytes before it, from dictionaries of counts."""
+    seen = [Counter((c[i - 5 : i], c[i]) for w in words for c in [plain_context(w)] for i in range(5, len(c)))]
+    for _ in range(5):
+        seen.append(Counter((context[1:], byte) for context, byte in seen[-1]))
+
+    def chance(context, byte, skip=0):
+        if skip > 5:
+            return 1 / 256
+        here = {b: n for (c, b), n in seen[skip].items() if c == context}
+        units = sum(here.values()) + len(here)
+        if byte in here:
+            return here[byte] / units
+        lower = chance(context[1:], byte, skip + 1)
+        return lower * len(here) / units / (1 - sum(chance(context[1:], b, skip + 1) for b in here)) if here else lower
+
+    return chance
+
+
+def plain_context(word):
+    return b"   \0 " + (word or "").encode() + b" "
+
+
+def test_every_word_is_spelled_in_the_trie(spark):
+    # Made-up prose in one kind of words; the unseen texts hold known words, new ones and a passage of a known text.
+    rng = random.Random(4)
+    said = "the mill and the river and the old green field by the roof where people walk home at night".split()
+    known = ["the and " + " ".join(rng.choice(said) for _ in range(50)) for _ in range(12)]
+    unseen = ["the and " + " ".join(rng.choice(said) for _ in range(30)) for _ in range(4)] + ["the milling Rivers \u00e9t\u00e9 and qqq", known[3] + " then", ""]
+    rows = [(i, text, i >= len(known)) for i, text in enumerate(known + unseen)]
+    got = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+
+    chance = plain_trie([w for text in known for w in tokens(text)])
+    runs = Counter(run for text in known for run in plain_runs(text))
+    share = runs.total() + len(runs)
+    spell = lambda c: sum(math.log10(chance(c[i - 5 : i], c[i])) for i in range(5, len(c)))
+    for doc_id, text, held in rows:
+        if held:
+            want = sum(
+                math.log10(runs[run] / share) if runs[run] else math.log10(len(runs) / share) + sum(spell(plain_context(w)) for w in run)
+                for run in plain_runs(text)
+            )
+            assert math.isclose(got[doc_id], want, rel_tol=1e-4)
+
+
 def test_beats_single_words_on_unseen_documents(spark, data_dir):
     got = [r for r in lm_scoring(spark, f"{data_dir}/sf0.01").collect()]
     held = [r for r in got if r.held_out]
